@@ -99,3 +99,11 @@ def table_counts(wh: Warehouse) -> DataFrame:
 
 def dims_of(wh: Warehouse) -> dict[str, DataFrame]:
     return {n: wh.table("dwh", n) for n in ("dim_date", "dim_venue", "dim_event", "dim_athlete", "dim_weather")}
+
+
+# DuckDB statement over the raw tables that states what the staging step reports.
+STAGE_RAW_SOURCES_SQL = """
+SELECT 'raw_results' AS table_name, CAST(count(*) AS BIGINT) AS records FROM meet_results
+UNION ALL SELECT 'raw_cities', CAST(count(*) AS BIGINT) FROM gazetteer
+UNION ALL SELECT 'raw_temperature', CAST(count(*) AS BIGINT) FROM temperature_readings
+"""

@@ -80,3 +80,8 @@ def latest_run(spark: SparkSession, root: str) -> Warehouse | None:
     if row is None or row["run"] is None:
         return None
     return Warehouse(spark, row["run"])
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unused folder under the shared folder for one job's output."""
+    return f"{shared_dir(spark)}/altimark-scratch/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}/{name}"
