@@ -12,8 +12,13 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware white space at either end of a string (Java's plain ``\s`` is ASCII-only).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every character Python counts as white space (str.isspace), for trimming and splitting.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+_SPACE_RUN = "[" + "".join(f"\\x{{{ord(ch):04x}}}" for ch in WHITESPACE) + "]+"
 
 # UTF-8 text that was decoded as Latin-1 shows these two-character forms; each
 # is repaired to the plain letter before accents are folded. The third form ends
@@ -38,12 +43,12 @@ def col_of(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Remove white space (Unicode-aware, tabs and line breaks included) from both ends."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.trim(col_of(c), F.lit(WHITESPACE))
 
 
 def collapse_spaces(c: str | Column) -> Column:
     """Strip, then turn every inner run of white space into one space."""
-    return F.regexp_replace(strip(c), r"(?U)\s+", " ")
+    return F.regexp_replace(strip(c), _SPACE_RUN, " ")
 
 
 def title_case(c: str | Column) -> Column:

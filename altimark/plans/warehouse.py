@@ -35,11 +35,22 @@ def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition an input read as fewer splits than the cluster has cores.
+
+    Large inputs already arrive as many splits and pass through unchanged; a
+    small file read as one or two splits would otherwise keep every later
+    stage on one or two cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+
+
 def build_into(wh: Warehouse, src: dict[str, DataFrame]) -> Warehouse:
     """Run every job, writing each table of ``wh`` in dependency order."""
-    raw_results = wh.write(src["results"], "staging", "raw_results")
+    raw_results = wh.write(spread(src["results"], "line_no"), "staging", "raw_results")
     raw_cities = wh.write(clean.stage_cities(src["gazetteer"]), "staging", "raw_cities")
-    raw_temperature = wh.write(src["temperatures"], "staging", "raw_temperature")
+    raw_temperature = wh.write(spread(src["temperatures"], "reading_id"), "staging", "raw_temperature")
 
     clean_results = wh.write(clean.clean_results(raw_results), "staging", "clean_results")
     clean_cities = wh.write(clean.clean_cities(raw_cities), "staging", "clean_cities")
