@@ -98,9 +98,18 @@ def best_similar(
         tiers.append(exact)
 
     if contain_score >= threshold:
-        # Target contains candidate: the candidate is one of the target's substrings.
-        t_subs = by_key.select(*block, F.explode(substrings("_tkey")).alias(key), "_tkey", "_tid")
-        in_target = cands.join(t_subs, [*block, key]).where(F.col("_tkey") != F.col(key))
+        cand_keys = cands.select(key).distinct()
+        # Target contains candidate: the candidate is one of the target's substrings. Substrings
+        # are generated once per distinct target key and kept only where they equal a candidate key.
+        t_subs = (
+            by_key.select("_tkey").distinct()
+            .select("_tkey", F.explode(substrings("_tkey")).alias(key))
+            .join(cand_keys, key, "left_semi")
+        )
+        in_target = (
+            cands.join(t_subs, key).join(by_key.select(*block, "_tkey", "_tid"), [*block, "_tkey"])
+            .where(F.col("_tkey") != F.col(key))
+        )
         # Candidate contains target: the target is one of the candidate's substrings.
         c_subs = cands.select(*block, key, F.explode(substrings(key)).alias("_tkey"))
         in_cand = c_subs.join(by_key.select(*block, "_tkey", "_tid"), [*block, "_tkey"]).where(
