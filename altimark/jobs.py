@@ -18,7 +18,8 @@ from altimark.plans import warehouse as wh_plan
 from altimark.plans.clean import CLEAN_RESULTS_COLUMNS
 from altimark.plans.warehouse import dims_of, open_warehouse, read_sources
 from altimark.sources.append import append_by_name
-from altimark.sources.store import Warehouse, scratch_path
+from altimark.sources.store import Warehouse, latest_run, scratch_path
+from altimark.streaming.results import fact_load_stream, run_clean_results_stream
 
 PERFORMANCE_COLUMNS = reconcile.PERFORMANCE_COLUMNS
 
@@ -317,3 +318,23 @@ def athlete_name_keys(spark, source_dir):
 
 def temperature_unit_check(spark, source_dir):
     return clean.unit_check(clean.monthly_means(read_sources(spark, source_dir)["temperatures"]))
+
+
+# Streams
+
+def stream_clean_results(spark, source_dir):
+    """Clean the result lines through the streaming job into a new clean results table."""
+    base = scratch_path(spark, "stream_clean_results")
+    return run_clean_results_stream(spark, wh_plan.source_path(source_dir, wh_plan.RESULTS_TABLE),
+                                    f"{base}/clean_results", f"{base}/checkpoint")
+
+
+def stream_fact_load(spark, source_dir):
+    """Feed the result lines through the streaming fact load and return the fact table it keeps."""
+    base = scratch_path(spark, "stream_fact_load")
+    src = read_sources(spark, source_dir)
+    fact_load_stream(
+        spark, wh_plan.source_path(source_dir, wh_plan.RESULTS_TABLE), f"{base}/landing", f"{base}/warehouse",
+        f"{base}/checkpoint", src["gazetteer"], src["temperatures"],
+    ).awaitTermination()
+    return _fact(latest_run(spark, f"{base}/warehouse")).drop("line_no")
