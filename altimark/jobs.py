@@ -18,6 +18,8 @@ from altimark.plans import warehouse as wh_plan
 from altimark.plans.clean import CLEAN_RESULTS_COLUMNS
 from altimark.plans.warehouse import dims_of, open_warehouse, read_sources
 from altimark.sources.append import append_by_name
+from altimark.sources.catalog import layer_catalog as listing
+from altimark.sources.catalog import register_layers
 from altimark.sources.store import Warehouse, latest_run, scratch_path
 from altimark.streaming.results import fact_load_stream, run_clean_results_stream
 
@@ -116,6 +118,12 @@ def append_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     return append_by_name(spark, target, batch, scratch_path(spark, "appended_performances"))
 
 
+def layer_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register the newest load's layers as catalog databases and list them."""
+    register_layers(_wh(spark, source_dir))
+    return listing(spark)
+
+
 def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.constraint_audit(_wh(spark, source_dir))
 
