@@ -120,7 +120,8 @@ def scored_star(performances: DataFrame, events: DataFrame, dims: dict[str, Data
     star = star_rows(performances, events, dims).where(
         F.col("athlete_key").isNotNull() & F.col("event_key").isNotNull()
     )
-    return with_rules(star, event_rules(dims["dim_event"]))
+    # One row per event: stored so the star plan reads it instead of re-deriving the rule match.
+    return with_rules(star, event_rules(dims["dim_event"]).checkpoint())
 
 
 def build_fact(performances: DataFrame, events: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

@@ -290,7 +290,9 @@ def match_weather(candidates: DataFrame, weather: DataFrame, threshold: float =
     weather_key, score and tier ('exact' or 'fuzzy').
     """
     wk = weather_keys(weather)
-    keys = candidates.select("city_key", "month_name").distinct()
+    # The distinct keys and their matches are small; storing them (checkpoint) keeps the
+    # similarity tiers from re-planning the whole candidate table once per tier.
+    keys = candidates.select("city_key", "month_name").distinct().checkpoint()
     exact = keys.join(
         wk.groupBy("city_key", "month_name").agg(F.max("weather_key").alias("weather_key")),
         ["city_key", "month_name"],
@@ -300,7 +302,7 @@ def match_weather(candidates: DataFrame, weather: DataFrame, threshold: float =
         misses, wk, key="city_key", block=["month_name"], target_id="weather_key",
         threshold=threshold, include_exact=False,
     )
-    return exact.unionByName(fuzzy.select("city_key", "month_name", "weather_key", "score", "tier"))
+    return exact.unionByName(fuzzy.select("city_key", "month_name", "weather_key", "score", "tier")).checkpoint()
 
 
 def linked_performances(clean: DataFrame, athletes: DataFrame, events: DataFrame, venues: DataFrame,
