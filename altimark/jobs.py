@@ -235,6 +235,7 @@ def _linked(w: Warehouse) -> DataFrame:
     return reconcile.linked_performances(
         w.table("staging", "clean_results"), w.table("reconciled", "athletes"), w.table("reconciled", "events"),
         w.table("reconciled", "venues"), w.table("reconciled", "weather_conditions"),
+        matches=w.table("work", "weather_matches"),
     )
 
 

@@ -306,10 +306,16 @@ def match_weather(candidates: DataFrame, weather: DataFrame, threshold: float =
 
 
 def linked_performances(clean: DataFrame, athletes: DataFrame, events: DataFrame, venues: DataFrame,
-                        weather: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
-    """Candidates with all keys, before the missing-key filter and grain deduplication."""
+                        weather: DataFrame, threshold: float = FUZZY_THRESHOLD,
+                        matches: DataFrame | None = None) -> DataFrame:
+    """Candidates with all keys, before the missing-key filter and grain deduplication.
+
+    ``matches`` is the stored result of ``match_weather`` when a load kept it;
+    otherwise it is computed from the candidates.
+    """
     cands = performance_candidates(clean, athletes, events, venues)
-    matches = match_weather(cands, weather, threshold)
+    if matches is None:
+        matches = match_weather(cands, weather, threshold)
     return cands.join(matches.select("city_key", "month_name", "weather_key", F.col("tier").alias("weather_tier")),
                       ["city_key", "month_name"], "left")
 
@@ -325,9 +331,10 @@ GRAIN = ["athlete_key", "event_key", "venue_key", "weather_key", "competition_da
 
 
 def reconcile_performances(clean: DataFrame, athletes: DataFrame, events: DataFrame, venues: DataFrame,
-                           weather: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
+                           weather: DataFrame, threshold: float = FUZZY_THRESHOLD,
+                           matches: DataFrame | None = None) -> DataFrame:
     """One performance per fact grain, the earliest line surviving; keeps ``line_no`` for lineage."""
-    rows = keyed_rows(linked_performances(clean, athletes, events, venues, weather, threshold))
+    rows = keyed_rows(linked_performances(clean, athletes, events, venues, weather, threshold, matches))
     rows = rows.select(
         *GRAIN, "line_no",
         F.col("result_numeric").cast("decimal(10,3)").alias("result_value"),

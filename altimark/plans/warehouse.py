@@ -62,8 +62,13 @@ def build_into(wh: Warehouse, src: dict[str, DataFrame]) -> Warehouse:
     venues = wh.write(reconcile.reconcile_venues(clean_results, clean_cities), "reconciled", "venues")
     weather = wh.write(reconcile.reconcile_weather(clean_temperature, clean_results), "reconciled",
                        "weather_conditions")
+    # Weather match per distinct (city key, month), kept with the load for the diagnostics.
+    matches = wh.write(
+        reconcile.match_weather(reconcile.performance_candidates(clean_results, athletes, events, venues), weather),
+        "work", "weather_matches",
+    )
     performances = wh.write(
-        reconcile.reconcile_performances(clean_results, athletes, events, venues, weather),
+        reconcile.reconcile_performances(clean_results, athletes, events, venues, weather, matches=matches),
         "reconciled", "performances", sort_within=["event_key", "competition_date"],
     )
 
@@ -87,13 +92,28 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     # A load that breaks a declared constraint fails here and is never marked complete.
     enforce_constraints(wh)
     wh.mark_complete(os.path.abspath(source_dir) if "://" not in source_dir else source_dir)
+    _KNOWN_RUNS[root] = wh.path
     return wh
 
 
-def open_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The newest completed load of ``source_dir``, building one if none exists."""
-    wh = latest_run(spark, warehouse_root(spark, source_dir))
-    return wh if wh is not None else build_warehouse(spark, source_dir)
+# Newest completed load per warehouse root seen by this process; completed runs never change.
+_KNOWN_RUNS: dict[str, str] = {}
+
+
+def open_warehouse(spark: SparkSession, source_dir: str, refresh: bool = False) -> Warehouse:
+    """The newest completed load of ``source_dir``, building one if none exists.
+
+    The run found is remembered for the process; ``refresh`` looks again for
+    loads completed elsewhere since.
+    """
+    root = warehouse_root(spark, source_dir)
+    if not refresh and root in _KNOWN_RUNS:
+        return Warehouse(spark, _KNOWN_RUNS[root])
+    wh = latest_run(spark, root)
+    if wh is None:
+        wh = build_warehouse(spark, source_dir)
+    _KNOWN_RUNS[root] = wh.path
+    return wh
 
 
 def table_counts(wh: Warehouse) -> DataFrame:

@@ -29,6 +29,8 @@ LAYERS = {
     "dwh": ["dim_date", "dim_venue", "dim_event", "dim_athlete", "dim_weather", "fact_performance"],
 }
 MARKER = "_LOAD_COMPLETE"
+# Version of the run layout; runs written with another layout are not opened.
+LAYOUT = 2
 
 
 @dataclass
@@ -51,7 +53,8 @@ class Warehouse:
 
     def mark_complete(self, source: str) -> None:
         marker = self.spark.createDataFrame(
-            [(self.path, source, int(time.time() * 1000))], "run string, source string, finished_ms long"
+            [(self.path, source, int(time.time() * 1000), LAYOUT)],
+            "run string, source string, finished_ms long, layout int",
         )
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{MARKER}")
 
@@ -71,10 +74,10 @@ def new_run(spark: SparkSession, root: str) -> Warehouse:
 def latest_run(spark: SparkSession, root: str) -> Warehouse | None:
     """Newest run whose completion marker exists, else None."""
     try:
-        markers = spark.read.schema("run string, source string, finished_ms long").json(
+        markers = spark.read.schema("run string, source string, finished_ms long, layout int").json(
             f"{root}/runs/*/{MARKER}"
         )
-        row = markers.agg(F.max("run").alias("run")).first()
+        row = markers.where(F.col("layout") == LAYOUT).agg(F.max("run").alias("run")).first()
     except AnalysisException:
         return None
     if row is None or row["run"] is None:
