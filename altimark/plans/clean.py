@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from altimark.functions.bands import altitude_band, temperature_band
-from altimark.functions.events import standard_event
+from altimark.functions.events import EVENT_ALIASES, standard_event
 from altimark.functions.marks import MAX_RESULT, MIN_RESULT, parse_mark
-from altimark.functions.text import clean_place_name, lenient_double, strip
+from altimark.functions.text import WHITESPACE, clean_place_name, lenient_double, strip
 from altimark.operators.dedup import keep_first
 
 # Default altitude (metres) for gazetteer entries without a usable elevation.
@@ -126,3 +126,43 @@ def clean_temperatures(readings: DataFrame, threshold: float = FAHRENHEIT_THRESH
         temperature_band("AvgTemperature").alias("temperature_category"),
         F.lit("City_Temperature").alias("data_source"),
     )
+
+
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("'", "''") + "'"
+
+
+# The same white space the Spark job trims, as a character class.
+_WS = "[" + "".join(f"\\x{{{ord(c):04x}}}" for c in WHITESPACE) + "]"
+
+# DuckDB statement over the raw results that states what ``clean_results`` returns.
+CLEAN_RESULTS_SQL = f"""
+WITH aliases(name, std) AS (
+    VALUES {", ".join(f"({_sql_text(k)}, {_sql_text(v)})" for k, v in EVENT_ALIASES.items())}
+), t AS (
+    SELECT *, regexp_replace(mark, '^{_WS}+|{_WS}+$', '', 'g') AS s FROM meet_results
+    WHERE competitor IS NOT NULL AND event IS NOT NULL AND mark IS NOT NULL
+), n AS (
+    SELECT *, len(string_split(s, ':')) AS k,
+        [CASE WHEN regexp_matches(regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g'),
+                                  '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$')
+              THEN CAST(regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g') AS DOUBLE) END
+         FOR x IN string_split(s, ':')] AS v
+    FROM t
+), r AS (
+    SELECT *, CASE
+            WHEN s IN ('DNF', 'DQ', 'DNS', 'NM', '') THEN NULL
+            WHEN k = 1 THEN v[1]
+            WHEN k = 2 THEN v[1] * 60 + v[2]
+            WHEN k = 3 THEN v[1] * 3600 + v[2] * 60 + v[3]
+        END AS result_numeric
+    FROM n
+)
+SELECT line_no, upper(regexp_replace(competitor, '^{_WS}+|{_WS}+$', '', 'g')) AS athlete_name,
+       event AS event_name, mark AS result_value, result_numeric, venue AS venue_name,
+       meet_date AS competition_date, nat AS nationality, sex AS gender, wind AS wind_reading, pos,
+       coalesce(a.std, event) AS event_clean, 'Professional' AS competition_level,
+       'World_Athletics' AS data_source
+FROM r LEFT JOIN aliases a ON a.name = r.event
+WHERE result_numeric BETWEEN 0.1 AND 50000
+"""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from altimark import jobs
-from altimark.plans import analytics, reports, warehouse
+from altimark.plans import analytics, clean, reports, warehouse
 from altimark.plans.warehouse import build_warehouse, table_counts
 
 TABLES = ["meet_results", "gazetteer", "temperature_readings"]
@@ -32,6 +32,10 @@ def test_parse_marks_matches_sql(spark, source):
     assert rows(jobs.parse_marks(spark, source)) == sorted(duck(source, reports.PARSE_MARKS_SQL))
 
 
+def test_clean_results_matches_sql(spark, source):
+    assert rows(jobs.clean_results(spark, source)) == sorted(duck(source, clean.CLEAN_RESULTS_SQL))
+
+
 def test_weather_coverage_matches_sql(spark, source):
     assert rows(jobs.weather_coverage(spark, source)) == sorted(duck(source, analytics.WEATHER_COVERAGE_SQL))
 
