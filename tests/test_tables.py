@@ -36,6 +36,14 @@ def test_clean_results_matches_sql(spark, source):
     assert rows(jobs.clean_results(spark, source)) == sorted(duck(source, clean.CLEAN_RESULTS_SQL))
 
 
+def test_name_keys_match_sql(spark, source):
+    assert rows(jobs.athlete_name_keys(spark, source)) == sorted(duck(source, reports.ATHLETE_NAME_KEYS_SQL))
+
+
+def test_parse_venues_matches_sql(spark, source):
+    assert rows(jobs.parse_venues(spark, source)) == sorted(duck(source, reports.PARSE_VENUES_SQL))
+
+
 def test_weather_coverage_matches_sql(spark, source):
     assert rows(jobs.weather_coverage(spark, source)) == sorted(duck(source, analytics.WEATHER_COVERAGE_SQL))
 
