@@ -44,6 +44,10 @@ def test_parse_venues_matches_sql(spark, source):
     assert rows(jobs.parse_venues(spark, source)) == sorted(duck(source, reports.PARSE_VENUES_SQL))
 
 
+def test_standardize_events_matches_sql(spark, source):
+    assert rows(jobs.standardize_events(spark, source)) == sorted(duck(source, reports.STANDARDIZE_EVENTS_SQL))
+
+
 def test_weather_coverage_matches_sql(spark, source):
     assert rows(jobs.weather_coverage(spark, source)) == sorted(duck(source, analytics.WEATHER_COVERAGE_SQL))
 
