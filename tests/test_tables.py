@@ -48,6 +48,10 @@ def test_standardize_events_matches_sql(spark, source):
     assert rows(jobs.standardize_events(spark, source)) == sorted(duck(source, reports.STANDARDIZE_EVENTS_SQL))
 
 
+def test_missing_weather_cities_matches_sql(spark, source):
+    assert rows(jobs.missing_weather_cities(spark, source)) == sorted(duck(source, reports.MISSING_WEATHER_CITIES_SQL))
+
+
 def test_weather_coverage_matches_sql(spark, source):
     assert rows(jobs.weather_coverage(spark, source)) == sorted(duck(source, analytics.WEATHER_COVERAGE_SQL))
 
