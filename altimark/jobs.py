@@ -188,6 +188,12 @@ def adjusted_event_leaders(spark, source_dir):
     return analytics.adjusted_event_leaders(_fact(w), d["dim_event"], d["dim_athlete"], d["dim_venue"])
 
 
+def altitude_effect_by_event(spark, source_dir):
+    w = _wh(spark, source_dir)
+    d = dims_of(w)
+    return analytics.altitude_effect_by_event(_fact(w), d["dim_event"], d["dim_venue"])
+
+
 def weather_coverage(spark, source_dir):
     w = _wh(spark, source_dir)
     return analytics.weather_coverage(

@@ -284,3 +284,24 @@ WITH monthly AS (
 SELECT list, CAST(rank AS INTEGER) AS rank, name, CAST(records AS BIGINT) AS records
 FROM ranked WHERE rank <= 20
 """
+
+
+def altitude_effect_by_event(fact: DataFrame, dim_event: DataFrame, dim_venue: DataFrame,
+                             min_group: int = 20) -> DataFrame:
+    """Per event and altitude band: rows, mean score and mean sea-level correction of the mark.
+
+    Reads the altitude effect per discipline rather than per category: a
+    positive correction means marks set there are worth more at sea level.
+    """
+    star = (
+        fact.join(dim_event.select("event_key", "event_name", "event_group"), "event_key")
+        .join(dim_venue.select("venue_key", "altitude_category"), "venue_key")
+        .where(F.col("altitude_category").isNotNull())
+    )
+    agg = star.groupBy("event_name", "event_group", "altitude_category").agg(
+        F.count("*").alias("performances"),
+        _mean1("performance_score").alias("avg_performance_score"),
+        _round(F.avg(F.col("altitude_adjusted_result") - F.col("result_value")), 3, "decimal(11,3)")
+        .alias("avg_altitude_adjustment"),
+    )
+    return agg.where(F.col("performances") >= min_group).orderBy("event_name", "altitude_category")

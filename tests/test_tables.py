@@ -122,3 +122,11 @@ def test_append_typed_rejects_unknown_columns(spark, tmp_path):
     with pytest.raises(SchemaMismatch):
         append_by_name(spark, target, spark.createDataFrame([(3, "x")], "k int, extra string"), str(tmp_path / "t2"))
     assert not (tmp_path / "t2").exists()
+
+
+def test_altitude_effect_covers_every_fact_row(spark, data_dir):
+    w = jobs._wh(spark, os.path.join(data_dir, "sf0.001"))
+    fact, ev, ven = w.table("dwh", "fact_performance"), w.table("dwh", "dim_event"), w.table("dwh", "dim_venue")
+    groups = analytics.altitude_effect_by_event(fact, ev, ven, min_group=1)
+    total = groups.agg(F.sum("performances")).first()[0]
+    assert total == fact.join(ven.where(F.col("altitude_category").isNotNull()), "venue_key").count()
