@@ -10,6 +10,7 @@ refresh: keys restart at 1 and nothing is appended twice.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,21 +48,41 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
 
 
+def _together(jobs: dict[str, callable]) -> dict[str, DataFrame]:
+    """Run independent table jobs as concurrent Spark jobs and return their stored tables.
+
+    Each callable builds and writes one table; Spark schedules their stages
+    side by side, so small tables do not leave the cluster idle while a large
+    one runs. The first failure is raised after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_into(wh: Warehouse, src: dict[str, DataFrame]) -> Warehouse:
-    """Run every job, writing each table of ``wh`` in dependency order."""
-    raw_results = wh.write(spread(src["results"], "line_no"), "staging", "raw_results")
-    raw_cities = wh.write(clean.stage_cities(src["gazetteer"]), "staging", "raw_cities")
-    raw_temperature = wh.write(spread(src["temperatures"], "reading_id"), "staging", "raw_temperature")
-
-    clean_results = wh.write(clean.clean_results(raw_results), "staging", "clean_results")
-    clean_cities = wh.write(clean.clean_cities(raw_cities), "staging", "clean_cities")
-    clean_temperature = wh.write(clean.clean_temperatures(raw_temperature), "staging", "clean_temperature")
-
-    athletes = wh.write(reconcile.reconcile_athletes(clean_results), "reconciled", "athletes")
-    events = wh.write(reconcile.reconcile_events(clean_results), "reconciled", "events")
-    venues = wh.write(reconcile.reconcile_venues(clean_results, clean_cities), "reconciled", "venues")
-    weather = wh.write(reconcile.reconcile_weather(clean_temperature, clean_results), "reconciled",
-                       "weather_conditions")
+    """Run every job, writing each table of ``wh``; a layer starts once the tables it reads exist."""
+    raw = _together({
+        "results": lambda: wh.write(spread(src["results"], "line_no"), "staging", "raw_results"),
+        "cities": lambda: wh.write(clean.stage_cities(src["gazetteer"]), "staging", "raw_cities"),
+        "temperature": lambda: wh.write(spread(src["temperatures"], "reading_id"), "staging", "raw_temperature"),
+    })
+    cleaned = _together({
+        "results": lambda: wh.write(clean.clean_results(raw["results"]), "staging", "clean_results"),
+        "cities": lambda: wh.write(clean.clean_cities(raw["cities"]), "staging", "clean_cities"),
+        "temperature": lambda: wh.write(clean.clean_temperatures(raw["temperature"]), "staging",
+                                        "clean_temperature"),
+    })
+    clean_results = cleaned["results"]
+    entities = _together({
+        "athletes": lambda: wh.write(reconcile.reconcile_athletes(clean_results), "reconciled", "athletes"),
+        "events": lambda: wh.write(reconcile.reconcile_events(clean_results), "reconciled", "events"),
+        "venues": lambda: wh.write(reconcile.reconcile_venues(clean_results, cleaned["cities"]), "reconciled",
+                                   "venues"),
+        "weather": lambda: wh.write(reconcile.reconcile_weather(cleaned["temperature"], clean_results),
+                                    "reconciled", "weather_conditions"),
+    })
+    athletes, events, venues, weather = (entities[k] for k in ("athletes", "events", "venues", "weather"))
     # Weather match per distinct (city key, month), kept with the load for the diagnostics.
     matches = wh.write(
         reconcile.match_weather(reconcile.performance_candidates(clean_results, athletes, events, venues), weather),
@@ -71,14 +92,13 @@ def build_into(wh: Warehouse, src: dict[str, DataFrame]) -> Warehouse:
         reconcile.reconcile_performances(clean_results, athletes, events, venues, weather, matches=matches),
         "reconciled", "performances", sort_within=["event_key", "competition_date"],
     )
-
-    dims = {
-        "dim_date": wh.write(dimensions.dim_date(performances), "dwh", "dim_date"),
-        "dim_venue": wh.write(dimensions.dim_venue(venues), "dwh", "dim_venue"),
-        "dim_event": wh.write(dimensions.dim_event(events), "dwh", "dim_event"),
-        "dim_athlete": wh.write(dimensions.dim_athlete(athletes), "dwh", "dim_athlete"),
-        "dim_weather": wh.write(dimensions.dim_weather(weather), "dwh", "dim_weather"),
-    }
+    dims = _together({
+        "dim_date": lambda: wh.write(dimensions.dim_date(performances), "dwh", "dim_date"),
+        "dim_venue": lambda: wh.write(dimensions.dim_venue(venues), "dwh", "dim_venue"),
+        "dim_event": lambda: wh.write(dimensions.dim_event(events), "dwh", "dim_event"),
+        "dim_athlete": lambda: wh.write(dimensions.dim_athlete(athletes), "dwh", "dim_athlete"),
+        "dim_weather": lambda: wh.write(dimensions.dim_weather(weather), "dwh", "dim_weather"),
+    })
     wh.write(fact.build_fact(performances, events, dims), "dwh", "fact_performance",
              sort_within=["event_key", "date_key"])
     return wh
