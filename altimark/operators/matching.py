@@ -4,8 +4,9 @@ No join here compares every candidate with every target. Containment is found
 by joining on the substrings of one side; character-set similarity by joining
 on the character sets' deletion variants (every set reachable by removing up
 to a quarter of its characters), which two sets with Jaccard index of at least
-0.75 always share: their intersection. Candidate pairs are then scored
-exactly, so the result is the same as comparing all pairs.
+0.75 always share: their intersection. Sets too large for variants meet
+through prefix filtering instead. Candidate pairs are then scored exactly, so
+the result is the same as comparing all pairs.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from altimark.functions.text import col_of
 
 
+# Largest character set matched through deletion variants; larger ones use prefix filtering.
+VARIANT_SET_LIMIT = 16
+
+
 def substrings(c: str | Column) -> Column:
     """Array of every substring of a string, the empty string included."""
     s = col_of(c)
@@ -120,21 +125,37 @@ def best_similar(
 
     if jaccard_weight >= threshold:
         t_ratio = threshold / jaccard_weight
+        # Sets up to this size meet through deletion variants (at most a few thousand each);
+        # pairs involving a larger set meet through prefix filtering, which any two sets at
+        # the threshold satisfy, and a set can pair with a larger one only if it is at
+        # least the threshold share of its size.
+        max_variant_set = VARIANT_SET_LIMIT
+        min_prefix_set = math.ceil(t_ratio * (max_variant_set + 1) - 1e-9)
         t_sets = by_key.select(*block, char_set("_tkey").alias("_cs"), "_tid").groupBy(*block, "_cs").agg(
             F.min("_tid").alias("_tid")
         )
         c_sets = cands.select(*block, key, char_set(key).alias("_ccs"))
 
         def variants(df: DataFrame, cs: str) -> DataFrame:
-            sets = df.select(cs).distinct().where(F.size(cs) > 0)
+            sets = df.select(cs).distinct().where((F.size(cs) > 0) & (F.size(cs) <= max_variant_set))
             return sets.select(
                 cs, F.explode(deletion_variants(cs, jaccard_deletions(t_ratio, F.size(cs)))).alias("_v")
             )
 
-        pairs = (
-            variants(c_sets, "_ccs")
-            .join(variants(t_sets, "_cs"), "_v")
+        def prefixes(df: DataFrame, cs: str) -> DataFrame:
+            # Sets that can pair with a set too large for variants; prefixes in character order.
+            sets = df.select(cs).distinct().where(F.size(cs) >= min_prefix_set)
+            length = F.size(cs) - F.ceil(F.size(cs) * F.lit(t_ratio)).cast("int") + 1
+            return sets.select(cs, F.explode(F.slice(cs, 1, length)).alias("_tok"))
+
+        small_pairs = variants(c_sets, "_ccs").join(variants(t_sets, "_cs"), "_v").select("_ccs", "_cs")
+        large_pairs = (
+            prefixes(c_sets, "_ccs").join(prefixes(t_sets, "_cs"), "_tok")
+            .where((F.size("_ccs") > max_variant_set) | (F.size("_cs") > max_variant_set))
             .select("_ccs", "_cs")
+        )
+        pairs = (
+            small_pairs.unionByName(large_pairs)
             .distinct()
             .withColumn(
                 "_score",

@@ -63,6 +63,12 @@ def test_best_similar_equals_brute_force(spark):
     targets += [("Jan", "ROME", 900), ("Jan", "NEWYORKCITY", 901), ("Feb", "CBAD", 902), ("Jan", "", 903)]
     cands = {(rnd.choice(["Jan", "Feb"]), word()) for _ in range(120)}
     cands |= {("Jan", "MORE"), ("Jan", "NEWYORK"), ("Feb", "ABC"), ("Jan", "ROMA"), ("Jan", "")}
+    # Long keys with many distinct characters take the prefix-filter path.
+    wide = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123"
+    for i in range(40):
+        k = "".join(rnd.sample(wide, rnd.randint(14, 28)))
+        targets.append((rnd.choice(["Jan", "Feb"]), k, 2000 + i))
+        cands.add((rnd.choice(["Jan", "Feb"]), "".join(sorted(set(k) - set(rnd.sample(k, 2)))) + "9"))
     cdf = spark.createDataFrame(sorted(cands), "m string, k string")
     tdf = spark.createDataFrame(targets, "m string, k string, id long")
     got = {(r["m"], r["k"]): (r["score"], r["id"]) for r in
