@@ -29,8 +29,20 @@ LAYERS = {
     "dwh": ["dim_date", "dim_venue", "dim_event", "dim_athlete", "dim_weather", "fact_performance"],
 }
 MARKER = "_LOAD_COMPLETE"
-# Version of the run layout; runs written with another layout are not opened.
-LAYOUT = 2
+
+
+def _code_version() -> str:
+    """Digest of this package's source: a load written by other code is never reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as fh:
+                digest.update(name.encode() + fh.read())
+    return digest.hexdigest()[:16]
+
+
+CODE_VERSION = _code_version()
 
 
 @dataclass
@@ -53,8 +65,8 @@ class Warehouse:
 
     def mark_complete(self, source: str) -> None:
         marker = self.spark.createDataFrame(
-            [(self.path, source, int(time.time() * 1000), LAYOUT)],
-            "run string, source string, finished_ms long, layout int",
+            [(self.path, source, int(time.time() * 1000), CODE_VERSION)],
+            "run string, source string, finished_ms long, code string",
         )
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{MARKER}")
 
@@ -74,10 +86,10 @@ def new_run(spark: SparkSession, root: str) -> Warehouse:
 def latest_run(spark: SparkSession, root: str) -> Warehouse | None:
     """Newest run whose completion marker exists, else None."""
     try:
-        markers = spark.read.schema("run string, source string, finished_ms long, layout int").json(
+        markers = spark.read.schema("run string, source string, finished_ms long, code string").json(
             f"{root}/runs/*/{MARKER}"
         )
-        row = markers.where(F.col("layout") == LAYOUT).agg(F.max("run").alias("run")).first()
+        row = markers.where(F.col("code") == CODE_VERSION).agg(F.max("run").alias("run")).first()
     except AnalysisException:
         return None
     if row is None or row["run"] is None:
