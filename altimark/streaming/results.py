@@ -10,7 +10,6 @@ raw lines to a landing table and the layers are rebuilt from all lines seen.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from altimark.operators.dedup import keep_first
 from altimark.plans.clean import CLEAN_RESULTS_COLUMNS, clean_results

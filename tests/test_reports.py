@@ -2,7 +2,6 @@
 import os
 from decimal import ROUND_HALF_UP, Decimal
 
-import pandas as pd
 import pytest
 
 from altimark import jobs
