@@ -25,17 +25,18 @@ def parse_mark(c: str | Column) -> Column:
 
     Without a colon the mark is a plain number. ``m:s`` gives ``m*60 + s`` and
     ``h:m:s`` gives ``h*3600 + m*60 + s``; parts are not range-checked.
+
+    Each part is weighted by 60 to the power of the parts after it and the
+    terms are summed left to right, so the text is split and each part parsed
+    once per row even where the optimizer copies the expression into a filter
+    (filters get no common-subexpression elimination).
     """
     s = strip(c)
     parts = F.split(s, ":")
     n = F.size(parts)
-    p0, p1, p2 = (_number(F.get(parts, i)) for i in range(3))
-    value = (
-        F.when(n == 1, _number(s))
-        .when(n == 2, p0 * 60 + p1)
-        .when(n == 3, p0 * 3600 + p1 * 60 + p2)
-    )
-    return F.when(col_of(c).isNull() | s.isin(STATUS_CODES), F.lit(None).cast("double")).otherwise(value)
+    terms = F.transform(parts, lambda part, i: _number(part) * F.pow(F.lit(60.0), n - 1 - i))
+    value = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return F.when(col_of(c).isNull() | s.isin(STATUS_CODES), F.lit(None).cast("double")).when(n <= 3, value)
 
 
 def in_result_range(c: str | Column, lo: float = MIN_RESULT, hi: float = MAX_RESULT) -> Column:
