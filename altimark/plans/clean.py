@@ -166,3 +166,39 @@ SELECT line_no, upper(regexp_replace(competitor, '^{_WS}+|{_WS}+$', '', 'g')) AS
 FROM r LEFT JOIN aliases a ON a.name = r.event
 WHERE result_numeric BETWEEN 0.1 AND 50000
 """
+
+
+# DuckDB statements over the raw readings that state what ``unit_check`` and
+# ``clean_temperatures`` return: monthly means as spelled, one unit decision for
+# the whole table, then the band on the final value.
+_MONTHLY_MEANS_SQL = f"""
+monthly AS (
+    SELECT city AS City, country AS Country, CAST(month AS INTEGER) AS Month,
+           avg(avg_temperature) AS t
+    FROM temperature_readings
+    WHERE avg_temperature IS NOT NULL AND year BETWEEN {MIN_YEAR} AND {MAX_YEAR}
+      AND city IS NOT NULL AND country IS NOT NULL AND month IS NOT NULL
+    GROUP BY city, country, month
+)"""
+
+TEMPERATURE_UNIT_CHECK_SQL = f"""
+WITH {_MONTHLY_MEANS_SQL}
+SELECT CAST(count(*) AS BIGINT) AS monthly_groups, avg(t) AS mean_of_means,
+       avg(t) > {FAHRENHEIT_THRESHOLD} AS converted
+FROM monthly
+"""
+
+CLEAN_TEMPERATURES_SQL = f"""
+WITH {_MONTHLY_MEANS_SQL}, celsius AS (
+    SELECT City, Country, Month,
+           CASE WHEN (SELECT avg(t) FROM monthly) > {FAHRENHEIT_THRESHOLD} THEN (t - 32) * 5 / 9 ELSE t END
+               AS AvgTemperature
+    FROM monthly
+)
+SELECT City, Country, Month, AvgTemperature,
+       CASE WHEN AvgTemperature < 10 THEN 'Cold' WHEN AvgTemperature < 18 THEN 'Cool'
+            WHEN AvgTemperature < 24 THEN 'Moderate' WHEN AvgTemperature < 30 THEN 'Warm'
+            ELSE 'Hot' END AS temperature_category,
+       'City_Temperature' AS data_source
+FROM celsius
+"""

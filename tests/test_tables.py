@@ -1,4 +1,5 @@
 """Jobs on the sample tables: invariants of the load and reference SQL where SQL states the result."""
+import math
 import os
 
 import duckdb
@@ -28,6 +29,18 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def assert_same_rows(got, want):
+    """Equal rows, doubles equal up to summation order (relative 1e-9)."""
+    assert len(got) == len(want)
+    for g, w in zip(sorted(got, key=repr), sorted(want, key=repr)):
+        assert len(g) == len(w)
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (g, w)
+            else:
+                assert a == b, (g, w)
+
+
 def test_parse_marks_matches_sql(spark, source):
     assert rows(jobs.parse_marks(spark, source)) == sorted(duck(source, reports.PARSE_MARKS_SQL))
 
@@ -130,3 +143,13 @@ def test_altitude_effect_covers_every_fact_row(spark, data_dir):
     groups = analytics.altitude_effect_by_event(fact, ev, ven, min_group=1)
     total = groups.agg(F.sum("performances")).first()[0]
     assert total == fact.join(ven.where(F.col("altitude_category").isNotNull()), "venue_key").count()
+
+
+def test_clean_temperatures_match_sql(spark, source):
+    got = [tuple(r) for r in jobs.clean_temperatures(spark, source).collect()]
+    assert_same_rows(got, duck(source, clean.CLEAN_TEMPERATURES_SQL))
+
+
+def test_unit_check_matches_sql(spark, source):
+    got = [tuple(r) for r in jobs.temperature_unit_check(spark, source).collect()]
+    assert_same_rows(got, duck(source, clean.TEMPERATURE_UNIT_CHECK_SQL))
