@@ -60,18 +60,28 @@ def _together(jobs: dict[str, callable]) -> dict[str, DataFrame]:
         return {name: f.result() for name, f in futures.items()}
 
 
-def build_into(wh: Warehouse, src: dict[str, DataFrame]) -> Warehouse:
-    """Run every job, writing each table of ``wh``; a layer starts once the tables it reads exist."""
+def build_into(wh: Warehouse, src: dict[str, DataFrame], staged: dict[str, DataFrame] | None = None) -> Warehouse:
+    """Run every job, writing each table of ``wh``; a layer starts once the tables it reads exist.
+
+    ``staged`` maps staging table names (``raw_results``, ``clean_results``,
+    ``raw_cities``, ...) to tables computed earlier, for example by a stream
+    that cleans each batch once; they are copied into the run instead of being
+    derived again from ``src``.
+    """
+    staged = staged or {}
+
+    def stage(name: str, make) -> callable:
+        return lambda: wh.write(staged[name] if name in staged else make(), "staging", name)
+
     raw = _together({
-        "results": lambda: wh.write(spread(src["results"], "line_no"), "staging", "raw_results"),
-        "cities": lambda: wh.write(clean.stage_cities(src["gazetteer"]), "staging", "raw_cities"),
-        "temperature": lambda: wh.write(spread(src["temperatures"], "reading_id"), "staging", "raw_temperature"),
+        "results": stage("raw_results", lambda: spread(src["results"], "line_no")),
+        "cities": stage("raw_cities", lambda: clean.stage_cities(src["gazetteer"])),
+        "temperature": stage("raw_temperature", lambda: spread(src["temperatures"], "reading_id")),
     })
     cleaned = _together({
-        "results": lambda: wh.write(clean.clean_results(raw["results"]), "staging", "clean_results"),
-        "cities": lambda: wh.write(clean.clean_cities(raw["cities"]), "staging", "clean_cities"),
-        "temperature": lambda: wh.write(clean.clean_temperatures(raw["temperature"]), "staging",
-                                        "clean_temperature"),
+        "results": stage("clean_results", lambda: clean.clean_results(raw["results"])),
+        "cities": stage("clean_cities", lambda: clean.clean_cities(raw["cities"])),
+        "temperature": stage("clean_temperature", lambda: clean.clean_temperatures(raw["temperature"])),
     })
     clean_results = cleaned["results"]
     entities = _together({
@@ -104,6 +114,24 @@ def build_into(wh: Warehouse, src: dict[str, DataFrame]) -> Warehouse:
     return wh
 
 
+def stage_reference_tables(wh: Warehouse, src: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the raw and cleaned gazetteer and temperature tables of ``wh`` and return them stored.
+
+    These inputs do not change while result lines arrive, so a stream stages
+    them once and hands them to every refresh.
+    """
+    raw = _together({
+        "raw_cities": lambda: wh.write(clean.stage_cities(src["gazetteer"]), "staging", "raw_cities"),
+        "raw_temperature": lambda: wh.write(spread(src["temperatures"], "reading_id"), "staging", "raw_temperature"),
+    })
+    cleaned = _together({
+        "clean_cities": lambda: wh.write(clean.clean_cities(raw["raw_cities"]), "staging", "clean_cities"),
+        "clean_temperature": lambda: wh.write(clean.clean_temperatures(raw["raw_temperature"]), "staging",
+                                              "clean_temperature"),
+    })
+    return {**raw, **cleaned}
+
+
 def build_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """Load the three raw tables of ``source_dir`` into a new, complete run."""
     root = warehouse_root(spark, source_dir)

@@ -1,9 +1,14 @@
-"""Streaming cleaning job: a restarted query neither loses nor repeats a line."""
+"""Streaming jobs: a restarted cleaning query neither loses nor repeats a line, and the
+streaming fact load ends where a batch load of the same lines ends."""
+import os
+
 from pyspark.sql import functions as F
 
 from altimark.plans.clean import CLEAN_RESULTS_COLUMNS, clean_results
 from altimark.sources.raw import RESULTS_SCHEMA
-from altimark.streaming.results import run_clean_results_stream
+from altimark.plans.warehouse import build_warehouse, read_sources
+from altimark.sources.store import latest_run
+from altimark.streaming.results import fact_load_stream, run_clean_results_stream
 
 # Made-up result lines, odd ones included (status codes, junk, padding, a repeated line).
 LINES = [
@@ -36,3 +41,28 @@ def test_restart_without_loss_or_repeats(spark, tmp_path):
     assert got.count() == expected.count() == 5
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert got.groupBy("line_no").count().where(F.col("count") > 1).count() == 0
+
+
+def test_fact_stream_matches_batch_load(spark, data_dir, tmp_path):
+    """Lines fed in two arrivals end in the same fact table as one batch load of all lines."""
+    small = os.path.join(data_dir, "sf0.001")
+    src = read_sources(spark, small)
+    lines = src["results"]
+    middle = lines.agg(F.max("line_no")).first()[0] // 2
+    arrivals = str(tmp_path / "arrivals")
+    lines.where(F.col("line_no") <= middle).write.parquet(f"{arrivals}/part=1")
+    base = str(tmp_path / "stream")
+
+    def run():
+        fact_load_stream(spark, arrivals, f"{base}/landing", f"{base}/warehouse", f"{base}/checkpoint",
+                         src["gazetteer"], src["temperatures"], max_files_per_trigger=1).awaitTermination()
+
+    run()
+    first = latest_run(spark, f"{base}/warehouse").table("dwh", "fact_performance")
+    assert 0 < first.count()
+    lines.where(F.col("line_no") > middle).write.parquet(f"{arrivals}/part=2")
+    run()
+    streamed = latest_run(spark, f"{base}/warehouse").table("dwh", "fact_performance")
+    batch = build_warehouse(spark, small).table("dwh", "fact_performance")
+    assert streamed.count() == batch.count() > first.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
