@@ -301,11 +301,7 @@ def score_results(spark, source_dir):
 
 def fuzzy_weather_match(spark, source_dir):
     w = _wh(spark, source_dir)
-    cands = reconcile.performance_candidates(
-        w.table("staging", "clean_results"), w.table("reconciled", "athletes"), w.table("reconciled", "events"),
-        w.table("reconciled", "venues"),
-    )
-    return reports.fuzzy_weather_match(cands, w.table("reconciled", "weather_conditions"))
+    return reports.fuzzy_weather_match(w.table("work", "weather_match_keys"), w.table("reconciled", "weather_conditions"))
 
 
 def missing_weather_cities(spark, source_dir):

@@ -281,18 +281,27 @@ def weather_keys(weather: DataFrame) -> DataFrame:
     return weather.select("weather_key", city_match_key("venue_name").alias("city_key"), "month_name")
 
 
-def match_weather(candidates: DataFrame, weather: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
+def weather_match_keys(candidates: DataFrame) -> DataFrame:
+    """Distinct (city_key, month_name) pairs of the candidates: the inputs of the weather match."""
+    return candidates.select("city_key", "month_name").distinct()
+
+
+def match_weather(candidates: DataFrame | None, weather: DataFrame, threshold: float = FUZZY_THRESHOLD,
+                  keys: DataFrame | None = None) -> DataFrame:
     """Weather key per distinct (city_key, month_name) of the candidates.
 
     Equal keys take the highest weather key among the city's rows for that
     month; the rest go to the similarity tier (containment or character-set
     Jaccard, ties to the lowest key). Returns city_key, month_name,
-    weather_key, score and tier ('exact' or 'fuzzy').
+    weather_key, score and tier ('exact' or 'fuzzy'). ``keys`` is the stored
+    result of ``weather_match_keys`` when a load kept it; ``candidates`` is
+    then not read.
     """
     wk = weather_keys(weather)
     # The distinct keys and their matches are small; storing them (checkpoint) keeps the
     # similarity tiers from re-planning the whole candidate table once per tier.
-    keys = candidates.select("city_key", "month_name").distinct().checkpoint()
+    if keys is None:
+        keys = weather_match_keys(candidates).checkpoint()
     exact = keys.join(
         wk.groupBy("city_key", "month_name").agg(F.max("weather_key").alias("weather_key")),
         ["city_key", "month_name"],
