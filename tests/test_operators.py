@@ -18,6 +18,16 @@ def test_keep_first_with_hot_key(spark):
     assert got == {"hot": (0, None), "cold": (5, "b")}
 
 
+def test_keep_first_keeps_an_earlier_distinct(spark):
+    # A key computed after a distinct must stay computed on the distinct rows only.
+    df = spark.createDataFrame([(f"n{i % 10}", i % 3) for i in range(200)], "name string, g int")
+    cands = df.distinct().withColumn("key", F.upper("name"))
+    out = keep_first(cands, ["key"], ["g"])
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2, plan
+    assert sorted((r["key"], r["g"]) for r in out.collect()) == [(f"N{i}", 0) for i in range(10)]
+
+
 def test_assign_keys_dense_and_ordered_first(spark):
     df = spark.createDataFrame([(f"n{i}", i % 3 == 0) for i in range(500)], "name string, first boolean")
     keyed = assign_keys(df, "k", ["name"], leading=F.when(F.col("first"), 0).otherwise(1), buckets=7).collect()
