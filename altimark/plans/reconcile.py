@@ -245,14 +245,9 @@ def reconcile_weather(clean_temperature: DataFrame, clean: DataFrame) -> DataFra
     return keyed.select(*WEATHER_COLUMNS)
 
 
-def performance_candidates(clean: DataFrame, athletes: DataFrame, events: DataFrame, venues: DataFrame) -> DataFrame:
-    """Cleaned results with their athlete, event and venue keys and weather match key.
-
-    Athletes are looked up by the title-cased name of the survivor (other
-    spellings of a merged athlete find no key), events by standard name,
-    venues by title-cased venue (first venue per title-cased name).
-    """
-    rows = clean.where(
+def candidate_lines(clean: DataFrame) -> DataFrame:
+    """Cleaned results that can become performances: a mark, an athlete and a single event."""
+    return clean.where(
         F.col("result_numeric").isNotNull() & F.col("athlete_name").isNotNull()
         & F.col("event_clean").isNotNull()
         & ~F.col("event_clean").ilike("%decathlon%") & ~F.col("event_clean").ilike("%heptathlon%")
@@ -262,28 +257,53 @@ def performance_candidates(clean: DataFrame, athletes: DataFrame, events: DataFr
         F.try_to_date("competition_date", "yyyy-MM-dd").alias("competition_date"),
     ).withColumn("month_name", F.coalesce(month_name(F.month("competition_date")), F.lit("Unknown")))
 
-    athlete_lookup = keep_first(athletes.select("athlete_name", "athlete_key"), ["athlete_name"], ["athlete_key"])
-    venue_lookup = keep_first(
+
+def venue_lookup(venues: DataFrame) -> DataFrame:
+    """Venue key and city by title-cased venue name (the first venue of each name)."""
+    return keep_first(
         venues.select("venue_name_clean", "venue_key", "city_name"), ["venue_name_clean"], ["venue_key"]
-    )
+    ).withColumnRenamed("venue_name_clean", "_venue")
+
+
+def performance_candidates(clean: DataFrame, athletes: DataFrame, events: DataFrame, venues: DataFrame) -> DataFrame:
+    """Cleaned results with their athlete, event and venue keys and weather match key.
+
+    Athletes are looked up by the title-cased name of the survivor (other
+    spellings of a merged athlete find no key), events by standard name,
+    venues by title-cased venue (first venue per title-cased name).
+    """
+    athlete_lookup = keep_first(athletes.select("athlete_name", "athlete_key"), ["athlete_name"], ["athlete_key"])
     return (
-        rows.withColumn("_athlete", title_case(strip("athlete_name")))
+        candidate_lines(clean)
+        .withColumn("_athlete", title_case(strip("athlete_name")))
         .withColumn("_venue", title_case(strip("venue_name")))
         .join(athlete_lookup.withColumnRenamed("athlete_name", "_athlete"), "_athlete", "left")
         .join(events.select(F.col("event_name_standardized").alias("event_clean"), "event_key"), "event_clean", "left")
-        .join(venue_lookup.withColumnRenamed("venue_name_clean", "_venue"), "_venue", "left")
+        .join(venue_lookup(venues), "_venue", "left")
         .withColumn("city_key", city_match_key("city_name"))
         .drop("_athlete", "_venue")
     )
 
 
-def weather_keys(weather: DataFrame) -> DataFrame:
-    return weather.select("weather_key", city_match_key("venue_name").alias("city_key"), "month_name")
+def weather_match_keys(clean: DataFrame, venues: DataFrame) -> DataFrame:
+    """Distinct (city_key, month_name) pairs of the performance candidates.
 
+    The city key depends only on the venue and the month only on the date, and
+    the candidate lookups are left joins on unique keys, so the pairs come from
+    the distinct (venue, month) pairs of the candidate lines: the line table is
+    scanned and reduced on the map side, never joined.
+    """
+    pairs = candidate_lines(clean).select("venue_name", "month_name").distinct()
+    return (
+        pairs.withColumn("_venue", title_case(strip("venue_name")))
+        .join(venue_lookup(venues), "_venue", "left")
+        .select(city_match_key("city_name").alias("city_key"), "month_name")
+        .distinct()
+    )
 
-def weather_match_keys(candidates: DataFrame) -> DataFrame:
-    """Distinct (city_key, month_name) pairs of the candidates: the inputs of the weather match."""
-    return candidates.select("city_key", "month_name").distinct()
+
+def weather_keys(weather: DataFrame) -> DataFrame:
+    return weather.select("weather_key", city_match_key("venue_name").alias("city_key"), "month_name")
 
 
 def match_weather(candidates: DataFrame | None, weather: DataFrame, threshold: float = FUZZY_THRESHOLD,
@@ -293,15 +313,17 @@ def match_weather(candidates: DataFrame | None, weather: DataFrame, threshold: f
     Equal keys take the highest weather key among the city's rows for that
     month; the rest go to the similarity tier (containment or character-set
     Jaccard, ties to the lowest key). Returns city_key, month_name,
-    weather_key, score and tier ('exact' or 'fuzzy'). ``keys`` is the stored
-    result of ``weather_match_keys`` when a load kept it; ``candidates`` is
-    then not read.
+    weather_key, score and tier ('exact' or 'fuzzy'). ``keys`` holds the
+    distinct pairs when they are already known (a load stores the result of
+    ``weather_match_keys``); ``candidates`` is then not read.
     """
     wk = weather_keys(weather)
     # The distinct keys and their matches are small; storing them (checkpoint) keeps the
-    # similarity tiers from re-planning the whole candidate table once per tier.
-    if keys is None:
-        keys = weather_match_keys(candidates).checkpoint()
+    # similarity tiers from re-planning the whole candidate table once per tier. Keys
+    # given by the caller are stored already, and the caller stores the matches.
+    given = keys is not None
+    if not given:
+        keys = candidates.select("city_key", "month_name").distinct().checkpoint()
     exact = keys.join(
         wk.groupBy("city_key", "month_name").agg(F.max("weather_key").alias("weather_key")),
         ["city_key", "month_name"],
@@ -311,7 +333,8 @@ def match_weather(candidates: DataFrame | None, weather: DataFrame, threshold: f
         misses, wk, key="city_key", block=["month_name"], target_id="weather_key",
         threshold=threshold, include_exact=False,
     )
-    return exact.unionByName(fuzzy.select("city_key", "month_name", "weather_key", "score", "tier")).checkpoint()
+    matched = exact.unionByName(fuzzy.select("city_key", "month_name", "weather_key", "score", "tier"))
+    return matched if given else matched.checkpoint()
 
 
 def linked_performances(clean: DataFrame, athletes: DataFrame, events: DataFrame, venues: DataFrame,

@@ -95,10 +95,7 @@ def build_into(wh: Warehouse, src: dict[str, DataFrame], staged: dict[str, DataF
     athletes, events, venues, weather = (entities[k] for k in ("athletes", "events", "venues", "weather"))
     # Weather match per distinct (city key, month); the pairs and their matches are kept with
     # the load, so the diagnostics need not re-link every line.
-    match_keys = wh.write(
-        reconcile.weather_match_keys(reconcile.performance_candidates(clean_results, athletes, events, venues)),
-        "work", "weather_match_keys",
-    )
+    match_keys = wh.write(reconcile.weather_match_keys(clean_results, venues), "work", "weather_match_keys")
     matches = wh.write(reconcile.match_weather(None, weather, keys=match_keys), "work", "weather_matches")
     performances = wh.write(
         reconcile.reconcile_performances(clean_results, athletes, events, venues, weather, matches=matches),
