@@ -265,7 +265,7 @@ def attrition_report(spark, source_dir):
     linked = _linked(w)
     return reports.attrition_report(
         w.table("staging", "raw_results"), w.table("staging", "clean_results"), w.table("reconciled", "athletes"),
-        linked, reconcile.keyed_rows(linked), perf, reports.half_marathon_survivors(perf, events),
+        linked, perf, reports.half_marathon_survivors(perf, events),
         reports.plausible_rows(perf, events, d), _fact(w),
     )
 

@@ -10,7 +10,7 @@ when they are not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from altimark.functions.bands import climate_zone, month_name, month_season, temperature_band
@@ -352,11 +352,16 @@ def linked_performances(clean: DataFrame, athletes: DataFrame, events: DataFrame
                       ["city_key", "month_name"], "left")
 
 
+def has_required_keys() -> Column:
+    """A linked row has a weather, an athlete and an event key (a venue key may be missing)."""
+    return F.col("weather_key").isNotNull() & F.col("athlete_key").isNotNull() & F.col("event_key").isNotNull()
+
+
 def keyed_rows(linked: DataFrame, default_venue_key: int = DEFAULT_VENUE_KEY) -> DataFrame:
     """Rows with weather, athlete and event keys; a missing venue key takes the default venue."""
-    return linked.where(
-        F.col("weather_key").isNotNull() & F.col("athlete_key").isNotNull() & F.col("event_key").isNotNull()
-    ).withColumn("venue_key", F.coalesce(F.col("venue_key"), F.lit(default_venue_key).cast("bigint")))
+    return linked.where(has_required_keys()).withColumn(
+        "venue_key", F.coalesce(F.col("venue_key"), F.lit(default_venue_key).cast("bigint"))
+    )
 
 
 GRAIN = ["athlete_key", "event_key", "venue_key", "weather_key", "competition_date"]
