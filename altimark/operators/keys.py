@@ -39,10 +39,13 @@ def assign_keys(
     bucket = F.pmod(F.xxhash64(*order_cols), F.lit(n_buckets))
     if leading is not None:
         bucket = leading.cast("bigint") * n_buckets + bucket
-    numbered = df.withColumn("_bucket", bucket).withColumn(
+    bucketed = df.withColumn("_bucket", bucket)
+    numbered = bucketed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols))
     )
-    sizes = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_size"))
+    # Bucket sizes are counted from the input, combined on the map side: each task
+    # sends one row per bucket, not every row a second time.
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",
         F.coalesce(
