@@ -256,7 +256,9 @@ def profile_sources(spark, source_dir):
 def match_rates(spark, source_dir):
     w = _wh(spark, source_dir)
     star = reports.star_before_filters(w.table("reconciled", "performances"), w.table("reconciled", "events"), dims_of(w))
-    return reports.match_rates(w.table("reconciled", "venues"), _linked(w), star)
+    tiers = reconcile.weather_tiers(w.table("staging", "clean_results"), w.table("reconciled", "venues"),
+                                    w.table("work", "weather_matches"))
+    return reports.match_rates(w.table("reconciled", "venues"), tiers, star)
 
 
 def attrition_report(spark, source_dir):

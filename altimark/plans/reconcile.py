@@ -302,6 +302,25 @@ def weather_match_keys(clean: DataFrame, venues: DataFrame) -> DataFrame:
     )
 
 
+def weather_tiers(clean: DataFrame, venues: DataFrame, matches: DataFrame) -> DataFrame:
+    """Candidate lines per (city_key, month_name) with the weather tier that pair matched.
+
+    Counted on distinct (venue, month) pairs, like ``weather_match_keys``: the
+    tier of a line depends only on its venue and month, so rates of the weather
+    steps need no line-level lookup. Columns: city_key, month_name,
+    weather_tier (NULL when unmatched) and lines.
+    """
+    pairs = candidate_lines(clean).groupBy("venue_name", "month_name").agg(F.count(F.lit(1)).alias("lines"))
+    keyed = (
+        pairs.withColumn("_venue", title_case(strip("venue_name")))
+        .join(venue_lookup(venues), "_venue", "left")
+        .select(city_match_key("city_name").alias("city_key"), "month_name", "lines")
+    )
+    return keyed.join(
+        matches.select("city_key", "month_name", F.col("tier").alias("weather_tier")), ["city_key", "month_name"], "left"
+    )
+
+
 def weather_keys(weather: DataFrame) -> DataFrame:
     return weather.select("weather_key", city_match_key("venue_name").alias("city_key"), "month_name")
 

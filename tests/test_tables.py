@@ -153,3 +153,22 @@ def test_clean_temperatures_match_sql(spark, source):
 def test_unit_check_matches_sql(spark, source):
     got = [tuple(r) for r in jobs.temperature_unit_check(spark, source).collect()]
     assert_same_rows(got, duck(source, clean.TEMPERATURE_UNIT_CHECK_SQL))
+
+
+def test_weather_match_rates_equal_line_level_counts(spark, source):
+    # The rates come from (venue, month) pairs; counting the fully linked lines must agree.
+    from altimark.plans import reconcile
+    w = warehouse.open_warehouse(spark, source)
+    linked = reconcile.linked_performances(
+        w.table("staging", "clean_results"), w.table("reconciled", "athletes"), w.table("reconciled", "events"),
+        w.table("reconciled", "venues"), w.table("reconciled", "weather_conditions"),
+        matches=w.table("work", "weather_matches"),
+    )
+    tier = F.col("weather_tier")
+    want = linked.agg(
+        F.count("*").alias("total"), F.count_if(tier == "exact").alias("exact"),
+        F.count_if(tier.isNull() | (tier != "exact")).alias("missed"), F.count_if(tier == "fuzzy").alias("fuzzy"),
+    ).first()
+    got = {r["step"]: (r["matched"], r["total"]) for r in jobs.match_rates(spark, source).collect()}
+    assert got["weather_exact"] == (want["exact"], want["total"])
+    assert got["weather_fuzzy"] == (want["fuzzy"], want["missed"])
