@@ -113,7 +113,7 @@ def build_into(wh: Warehouse, src: dict[str, DataFrame], staged: dict[str, DataF
     return wh
 
 
-def stage_reference_tables(wh: Warehouse, src: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def stage_static_sources(wh: Warehouse, src: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the raw and cleaned gazetteer and temperature tables of ``wh`` and return them stored.
 
     These inputs do not change while result lines arrive, so a stream stages

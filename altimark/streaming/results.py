@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from altimark.operators.dedup import keep_first
 from altimark.plans.clean import CLEAN_RESULTS_COLUMNS, clean_results
 from altimark.plans.validation import enforce_constraints
-from altimark.plans.warehouse import build_into, stage_reference_tables
+from altimark.plans.warehouse import build_into, stage_static_sources
 from altimark.sources.raw import RESULTS_SCHEMA
 from altimark.sources.store import Warehouse, new_run
 
@@ -75,12 +75,12 @@ def fact_load_stream(spark: SparkSession, source: str, landing: str, warehouse_r
     Each micro-batch appends its raw lines and its cleaned lines to landing
     tables under ``landing``; a replayed batch may append the same lines again,
     so readers keep one row per ``line_no``. Then a new warehouse run is built
-    from every line seen so far, reusing the cleaned lines and the reference
+    from every line seen so far, reusing the cleaned lines and the static
     tables staged at start. A refresh that breaks a declared constraint fails
     the query and is never marked complete; readers of the newest completed
     run see each refresh whole.
     """
-    reference = stage_reference_tables(new_run(spark, f"{landing}/reference"), {
+    static = stage_static_sources(new_run(spark, f"{landing}/static"), {
         "gazetteer": gazetteer, "temperatures": temperatures,
     })
     raw_path, clean_path = f"{landing}/raw_results", f"{landing}/clean_results"
@@ -93,7 +93,7 @@ def fact_load_stream(spark: SparkSession, source: str, landing: str, warehouse_r
         clean_lines = keep_first(spark.read.schema(clean_schema).parquet(clean_path), ["line_no"], ["line_no"])
         wh: Warehouse = new_run(spark, warehouse_root)
         build_into(wh, {"results": raw_lines, "gazetteer": gazetteer, "temperatures": temperatures},
-                   staged={**reference, "raw_results": raw_lines, "clean_results": clean_lines})
+                   staged={**static, "raw_results": raw_lines, "clean_results": clean_lines})
         enforce_constraints(wh)
         wh.mark_complete(f"stream batch {batch_id}")
 
