@@ -172,3 +172,20 @@ def test_weather_match_rates_equal_line_level_counts(spark, source):
     got = {r["step"]: (r["matched"], r["total"]) for r in jobs.match_rates(spark, source).collect()}
     assert got["weather_exact"] == (want["exact"], want["total"])
     assert got["weather_fuzzy"] == (want["fuzzy"], want["missed"])
+
+
+def test_spelling_loss_equals_line_level_counts(spark, source):
+    # Brute force: key, lookup and compare line by line.
+    from altimark.functions.people import athlete_name_key
+    from altimark.functions.text import strip, title_case
+    w = warehouse.open_warehouse(spark, source)
+    lines = w.table("staging", "clean_results").where(F.col("athlete_name").isNotNull()).select(
+        "athlete_name", athlete_name_key("athlete_name").alias("athlete_name_clean"))
+    joined = lines.join(w.table("reconciled", "athletes").select(
+        "athlete_name_clean", F.col("athlete_name").alias("survivor")), "athlete_name_clean")
+    want = joined.groupBy("athlete_name_clean").agg(
+        F.first("survivor").alias("athlete_name"), F.count_distinct("athlete_name").alias("spellings"),
+        F.count("*").alias("lines"),
+        F.count_if(title_case(strip("athlete_name")) != F.col("survivor")).alias("lost_lines"),
+    ).where(F.col("lost_lines") > 0)
+    assert rows(jobs.athlete_spelling_loss(spark, source)) == rows(want)
