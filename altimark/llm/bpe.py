@@ -27,9 +27,10 @@ import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from altimark.llm.tables import stored
 from altimark.sources.store import scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -57,7 +58,7 @@ class Vocabulary:
         model = spec["model"]
         self.ids: dict[str, int] = model["vocab"]
         self.ranks = {tuple(pair): i for i, pair in enumerate(model["merges"])}
-        self.letters = byte_letters()
+        self.letters = str.maketrans(dict(enumerate(byte_letters())))
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = special
         strings = {i: t for t, i in (self.ids | special).items()}
@@ -76,12 +77,13 @@ class Vocabulary:
 
     def word_ids(self, word: str) -> bytes:
         """Token ids of one word with its punctuation, four bytes each."""
-        ids = [i for piece in self.piece.findall(word) for i in self.merge(piece)]
+        pieces = [word] if word.isalpha() else self.piece.findall(word)
+        ids = [i for piece in pieces for i in self.merge(piece)]
         return struct.pack(f"<{len(ids)}i", *ids)
 
     def merge(self, piece: str) -> list[int]:
         """Token ids of one piece: the earliest learned pair is merged first, from the left."""
-        parts = [self.letters[b] for b in piece.encode("utf-8", "surrogatepass")]
+        parts = list(piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters))
         parts[-1] += WORD_END
         rank, never = self.ranks.get, len(self.ranks)
         ranks = [rank(pair, never) for pair in zip(parts, parts[1:], strict=False)]
@@ -172,30 +174,37 @@ class Lexicon:
         return b"".join([self.ids_at(p) for p in passed if p])
 
 
-class Encoder:
-    """Encodes and decodes texts; words are looked up in the lexicon, else merged."""
+class KnownWords(dict):
+    """Token ids of words met so far; others are looked up in the lexicon, else merged."""
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None):
+        super().__init__()
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.known: dict[str, bytes] = {}
 
-    def word_ids(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         ids = self.lexicon.find(word) if self.lexicon else None
         if ids is None:
             ids = self.vocabulary.word_ids(word)
-        if len(self.known) >= CACHED_WORDS:
-            self.known.clear()
-        self.known[word] = ids
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids
         return ids
 
+
+class Encoder:
+    """Encodes and decodes whole texts."""
+
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
+        self.vocabulary, self.known = vocabulary, KnownWords(vocabulary, lexicon)
+
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; the special tokens' own strings become those tokens."""
-        v, known, found = self.vocabulary, self.known, []
+        v, found = self.vocabulary, []
         for part in v.split_special.split(text or "") if v.split_special else [text or ""]:
             if part in v.special:
                 found.append(struct.pack("<i", v.special[part]))
             else:
-                found += [known[w] if w in known else self.word_ids(w) for w in v.words(part)]
+                found += map(self.known.__getitem__, v.words(part))
         return np.frombuffer(b"".join(found), "<i4")
 
     def decode(self, ids: list[int]) -> str:
@@ -238,7 +247,12 @@ class Tokenizer:
         with open(vocabulary_path, encoding="utf-8") as file:
             source = file.read()
         self.vocabulary = spark.sparkContext.broadcast(source)
-        frequent = word_counts(docs, self.vocabulary).orderBy(F.desc("n"), "word").limit(lexicon_words).collect()
+        counts = stored(word_counts(docs, self.vocabulary).where("n > 1"), "word_counts")
+        # The least count that leaves at most ``lexicon_words`` words, so that only those reach the driver.
+        above = F.sum("words").over(Window.orderBy(F.desc("n")))
+        levels = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).withColumn("above", above)
+        least = levels.where(F.col("above") <= lexicon_words).agg(F.min("n")).first()[0]
+        frequent = counts.where(F.col("n") >= least).collect() if least else []
         ids = Vocabulary(source).word_ids
         self.lexicon = ship(spark, Lexicon.compile({row.word: ids(row.word) for row in frequent}))
 

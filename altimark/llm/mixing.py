@@ -23,8 +23,8 @@ from altimark.llm.tables import stored
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-BLOCK_BITS = 8  # 256 blocks a source
-SHARD_WORDS = 1 << 24
+BLOCK_BITS = (8, 16)  # 256 to 65,536 blocks a source, growing with the words
+SHARD_WORDS = 1 << 22
 CUTS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -55,7 +55,11 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REP
     return w.select("source", "source_size", target.cast("double").alias("target"))
 
 
-def next_cut(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def block_of(ticket, bits: int):
+    return F.shiftright(ticket, 63 - bits).cast("int")
+
+
+def next_cut(docs: DataFrame, wanted: DataFrame, bits: int) -> DataFrame:
     """How far along the order each source can be taken without exceeding ``words``.
 
     ``wanted(source, words, after, largest)`` asks for documents behind ticket ``after``
@@ -80,19 +84,20 @@ def next_cut(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     fits = tickets.withColumn("so_far", so_far).where("so_far <= words").groupBy("source").agg(
         F.max("ticket").alias("ticket"), F.max("so_far").alias("got")
     ).withColumnRenamed("source", "fitting")
-    first = F.shiftleft(F.col("at").cast("long"), 63 - BLOCK_BITS) - 1
+    first = F.shiftleft(F.col("at").cast("long"), 63 - bits) - 1
     return last.join(fits, F.col("asked").eqNullSafe(F.col("fitting")), "left").select(
         F.col("asked").alias("source"), F.coalesce("ticket", first).alias("upto"), F.coalesce("got", "before").alias("got")
     )
 
 
-def mix_plan(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """What the mix takes, per source and block, from ``docs(source, size, ticket, block)``.
+def mix_plan(docs: DataFrame, bits: int, levels: int) -> DataFrame:
+    """What the mix takes, per source and block, from ``docs(source, size, ticket)``.
 
     Returns ``(source, block, source_size, target, passes, cuts, shards)``. A document is
     taken ``passes`` times, and once more if it lies in one of ``cuts``; its copies go to
     the first of ``shards`` in turn.
     """
+    docs = docs.withColumn("block", block_of(F.col("ticket"), bits))
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = stored(source_targets(stored(sizes, "source_sizes")), "source_targets")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -103,7 +108,7 @@ def mix_plan(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     )
     # A long document at the end of a run is skipped, and shorter ones behind it fill the gap.
     for _ in range(CUTS):
-        cut = stored(next_cut(docs, wanted), "cuts").withColumnRenamed("source", "cut")
+        cut = stored(next_cut(docs, wanted, bits), "cuts").withColumnRenamed("source", "cut")
         wanted = wanted.join(cut, F.col("source").eqNullSafe(F.col("cut")), "left")
         piece = F.struct("after", F.coalesce("upto", "after").alias("upto"), "largest")
         so_far = F.concat("cuts", F.array(piece)) if "cuts" in wanted.columns else F.array(piece)
@@ -114,15 +119,13 @@ def mix_plan(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
         ), "wanted")
     cuts = wanted.select(F.col("source").alias("cut"), "cuts")
     plan = plan.join(cuts, F.col("source").eqNullSafe(F.col("cut"))).drop("cut")
-    blocks = plan.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit((1 << BLOCK_BITS) - 1))))
-    return deal_blocks(stored(blocks, "mix_blocks"), shard_words)
+    blocks = plan.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit((1 << bits) - 1))))
+    return deal_blocks(stored(blocks, "mix_blocks"), bits, levels)
 
 
-def deal_blocks(blocks: DataFrame, shard_words: int) -> DataFrame:
-    """Add ``shards``, one for each time that a block may be drawn, by the splitting tree."""
-    total = blocks.where("block = 0").agg(F.sum("source_size")).first()[0] or 0
-    levels = max(0, math.ceil(math.log2(max(1, total / shard_words))))
-    last_start = F.shiftleft(F.col("block").cast("long"), 63 - BLOCK_BITS)
+def deal_blocks(blocks: DataFrame, bits: int, levels: int) -> DataFrame:
+    """Add ``shards``, one for each time that a block may be drawn, by a tree of ``levels`` splits."""
+    last_start = F.shiftleft(F.col("block").cast("long"), 63 - bits)
     reached = F.exists("cuts", lambda c: c.upto >= last_start)
     draws = F.col("passes") + F.when(reached, 1).otherwise(0)
     units = blocks.where(draws > 0).select(
@@ -150,11 +153,12 @@ def mix_sources(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     size = word_count(F.col("text"))
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "_size"), 1)
     keyed = docs.withColumn("_size", size).withColumn("_ticket", ticket)
-    keyed = keyed.withColumn("_block", F.shiftright("_ticket", 63 - BLOCK_BITS).cast("int"))
-    narrow = stored(keyed.select("source", F.col("_size").alias("size"), F.col("_ticket").alias("ticket"),
-                                 F.col("_block").alias("block")), "document_sizes")
-    plan = stored(mix_plan(narrow, shard_words), "mix_plan")
-    return with_plan(keyed, plan).drop("_size", "_ticket", "_block")
+    narrow = stored(keyed.select("source", F.col("_size").alias("size"), F.col("_ticket").alias("ticket")), "document_sizes")
+    words = narrow.agg(F.sum("size")).first()[0] or 0
+    levels = math.ceil(math.log2(max(1, words / shard_words)))
+    bits = min(max(levels, BLOCK_BITS[0]), BLOCK_BITS[1])
+    plan = stored(mix_plan(narrow, bits, min(levels, bits)), "mix_plan")
+    return with_plan(keyed.withColumn("_block", block_of(F.col("_ticket"), bits)), plan).drop("_size", "_ticket", "_block")
 
 
 def with_plan(keyed: DataFrame, plan: DataFrame) -> DataFrame:
