@@ -1,10 +1,10 @@
 """Surrogate keys 1..n without a single-partition window.
 
-Rows are hashed into buckets by a unique ordering key, numbered within each
-bucket, and shifted by the running total of the bucket sizes. Only the bucket
-size table (one row per bucket, so its size is fixed by the bucket count) is
-broadcast. Numbering depends on the data alone, not on the physical layout,
-so a retried task or a rerun assigns the same keys.
+Rows are numbered in the order of a hash of their natural key. The hash range is cut
+into contiguous buckets, rows are numbered within each bucket and shifted by the running
+total of the bucket sizes. Only the bucket size table (one row per bucket, so its size is
+fixed by the bucket count) is broadcast. The order does not depend on where the range is
+cut, so neither the physical layout nor any setting changes a key.
 """
 
 from __future__ import annotations
@@ -29,19 +29,20 @@ def assign_keys(
 ) -> DataFrame:
     """Add ``key_col`` numbering the rows 1..n.
 
-    ``order_by`` must identify a row uniquely; it fixes the order inside a
-    bucket. ``leading`` is an optional small non-negative integer that is
+    ``order_by`` must identify a row uniquely; it fixes the order of
+    rows with equal hashes. ``leading`` is an optional small non-negative integer that is
     numbered first (all rows with 0 before all rows with 1, and so on), for
     tables where a group of rows must take the lowest keys.
     """
-    n_buckets = buckets or default_buckets(df)
+    bits = ((buckets or default_buckets(df)) - 1).bit_length()
     order_cols = [col_of(c) for c in order_by]
-    bucket = F.pmod(F.xxhash64(*order_cols), F.lit(n_buckets))
+    hashed = df.withColumn("_hash", F.xxhash64(*order_cols))
+    bucket = F.shiftright("_hash", 64 - bits) if bits else F.lit(0).cast("bigint")
     if leading is not None:
-        bucket = leading.cast("bigint") * n_buckets + bucket
-    bucketed = df.withColumn("_bucket", bucket)
+        bucket = leading.cast("bigint") * (1 << bits) + bucket
+    bucketed = hashed.withColumn("_bucket", bucket)
     numbered = bucketed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols))
+        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy("_hash", *order_cols))
     )
     # Bucket sizes are counted from the input, combined on the map side: each task
     # sends one row per bucket, not every row a second time.
@@ -58,5 +59,5 @@ def assign_keys(
     return (
         numbered.join(F.broadcast(offsets), "_bucket")
         .withColumn(key_col, (F.col("_offset") + F.col("_rn")).cast("bigint"))
-        .drop("_bucket", "_rn", "_offset")
+        .drop("_bucket", "_rn", "_offset", "_hash")
     )

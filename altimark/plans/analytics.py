@@ -189,7 +189,7 @@ def optimal_conditions(fact, dim_event, dim_venue, dim_weather, min_group: int =
 
 
 def _best_label(df: DataFrame, label: str) -> DataFrame:
-    means = df.groupBy(label).agg(F.avg("performance_score").alias("_m"))
+    means = df.groupBy(label).agg(F.avg("performance_score").alias("_m")).where(F.col("_m").isNotNull())
     return means.agg(F.min(F.struct((-F.col("_m")).alias("n"), F.col(label).alias("l"))).alias("_b")).select(
         F.col("_b.l").alias("metric_value")
     )

@@ -15,6 +15,7 @@ from altimark.functions.events import EVENT_ALIASES, standard_event
 from altimark.functions.marks import MAX_RESULT, MIN_RESULT, parse_mark
 from altimark.functions.text import WHITESPACE, clean_place_name, lenient_double, strip
 from altimark.operators.dedup import keep_first
+from altimark.session import shared_dir
 
 # Default altitude (metres) for gazetteer entries without a usable elevation.
 DEFAULT_ALTITUDE = 100.0
@@ -116,7 +117,8 @@ def clean_temperatures(readings: DataFrame, threshold: float = FAHRENHEIT_THRESH
     The unit is decided once for the whole table (one scalar computed from
     the aggregated means), then every row is converted or none is.
     """
-    monthly = monthly_means(readings)
+    shared_dir(readings.sparkSession)  # names the folder for the checkpoint
+    monthly = monthly_means(readings).checkpoint()
     converted = unit_check(monthly, threshold).first()["converted"]
     temp = (F.col("AvgTemperature") - 32) * 5 / 9 if converted else F.col("AvgTemperature")
     return monthly.select(

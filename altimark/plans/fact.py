@@ -137,4 +137,5 @@ def build_fact(performances: DataFrame, events: DataFrame, dims: dict[str, DataF
         F.col("wind_reading").isNotNull().alias("has_wind_data"),
         F.lit(8).alias("data_quality_score"), "data_source", F.lit(1).alias("load_batch_id"),
     )
-    return assign_keys(facts, "performance_id", ["line_no"]).select(*FACT_COLUMNS, "line_no")
+    # Numbering reads its input twice; the star join should run once.
+    return assign_keys(facts.checkpoint(), "performance_id", ["line_no"]).select(*FACT_COLUMNS, "line_no")

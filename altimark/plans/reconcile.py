@@ -239,7 +239,8 @@ def reconcile_weather(clean_temperature: DataFrame, clean: DataFrame) -> DataFra
     )
     keyed = assign_keys(
         weather, "weather_key",
-        ["venue_name", "month", "avg_temperature", "temperature_category"],
+        # Rounded, because the last digits of a mean depend on the order of summation.
+        ["venue_name", "month", F.round("avg_temperature", 6), "temperature_category"],
         leading=F.when(F.col("has_actual_data"), 0).otherwise(1),
     )
     return keyed.select(*WEATHER_COLUMNS)

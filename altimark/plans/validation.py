@@ -165,7 +165,7 @@ TABLE_LAYER = {t: ("dwh" if t.startswith(("dim_", "fact_")) else "reconciled") f
 
 
 def _table_checks(table: str, df: DataFrame) -> DataFrame:
-    """Primary-key, not-null, length and precision violations of one table, in one pass."""
+    """Primary-key, not-null and length violations of one table, in one pass."""
     checks: list[tuple[str, Column]] = []
     pk = PRIMARY_KEYS[table]
     checks.append((f"{table}.{pk} primary key",
@@ -174,11 +174,6 @@ def _table_checks(table: str, df: DataFrame) -> DataFrame:
         checks.append((f"{table}.{c} not null", F.count_if(F.col(c).isNull())))
     for c, n in STRING_LENGTHS.get(table, {}).items():
         checks.append((f"{table}.{c} varchar({n})", F.count_if(F.length(c) > n)))
-    for f in df.schema.fields:
-        if isinstance(f.dataType, T.DecimalType):
-            p, s = f.dataType.precision, f.dataType.scale
-            checks.append((f"{table}.{f.name} decimal({p},{s})",
-                           F.count_if(F.abs(F.col(f.name)) >= F.lit(10 ** (p - s)))))
     agg = df.agg(*[e.cast("bigint").alias(f"c{i}") for i, (_, e) in enumerate(checks)])
     return agg.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("constraint_name"), F.col(f"c{i}").alias("violations"))
@@ -190,6 +185,15 @@ def constraint_audit(wh: Warehouse) -> DataFrame:
     """One row per declared constraint of the reconciled and dwh tables with its violation count."""
     tables = {t: wh.table(layer, t) for t, layer in TABLE_LAYER.items()}
     parts = [_table_checks(t, df) for t, df in tables.items()]
+    # A value that does not fit its declared type is stored as null, so it is looked for in the cleaned lines.
+    unfit = wh.table("staging", "clean_results").where(
+        F.col("wind_reading").isNotNull() & F.col("wind_reading").try_cast("decimal(4,2)").isNull()
+    )
+    lost = unfit.select("line_no").join(tables["performances"].select("line_no"), "line_no")
+    parts.append(lost.agg(F.count("*").alias("violations")).select(
+        F.lit("performances").alias("table_name"),
+        F.lit("performances.wind_reading fits decimal(4,2)").alias("constraint_name"), "violations",
+    ))
     for child, refs in FOREIGN_KEYS.items():
         for col, parent in refs:
             bad = tables[child].select(col).where(F.col(col).isNotNull()).join(

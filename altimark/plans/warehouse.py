@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from altimark.plans import clean, dimensions, fact, reconcile
 from altimark.plans.validation import enforce_constraints
 from altimark.sources.raw import read_gazetteer, read_results, read_temperatures
-from altimark.sources.store import LAYERS, Warehouse, latest_run, new_run, warehouse_root
+from altimark.sources.store import LAYERS, Warehouse, latest_run, new_run, source_state, warehouse_root
 
 RESULTS_TABLE = "meet_results"
 GAZETTEER_TABLE = "gazetteer"
@@ -37,6 +37,10 @@ def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def state_of(spark: SparkSession, source_dir: str) -> str:
+    return source_state(spark, [source_path(source_dir, t) for t in (RESULTS_TABLE, GAZETTEER_TABLE, TEMPERATURE_TABLE)])
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition an input read as fewer splits than the cluster has cores.
 
@@ -135,31 +139,34 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """Load the three raw tables of ``source_dir`` into a new, complete run."""
     root = warehouse_root(spark, source_dir)
     wh = new_run(spark, root)
+    state = state_of(spark, source_dir)
     build_into(wh, read_sources(spark, source_dir))
     # A load that breaks a declared constraint fails here and is never marked complete.
     enforce_constraints(wh)
-    wh.mark_complete(os.path.abspath(source_dir) if "://" not in source_dir else source_dir)
-    _KNOWN_RUNS[root] = wh.path
+    wh.mark_complete(os.path.abspath(source_dir) if "://" not in source_dir else source_dir, state)
+    _KNOWN_RUNS[root, state] = wh.path
     return wh
 
 
-# Newest completed load per warehouse root seen by this process; completed runs never change.
-_KNOWN_RUNS: dict[str, str] = {}
+# Newest completed load per warehouse root and state of its source files, as seen by this
+# process; completed runs never change.
+_KNOWN_RUNS: dict[tuple[str, str], str] = {}
 
 
 def open_warehouse(spark: SparkSession, source_dir: str, refresh: bool = False) -> Warehouse:
-    """The newest completed load of ``source_dir``, building one if none exists.
+    """The newest completed load of the current files in ``source_dir``, building one if none exists.
 
     The run found is remembered for the process; ``refresh`` looks again for
     loads completed elsewhere since.
     """
     root = warehouse_root(spark, source_dir)
-    if not refresh and root in _KNOWN_RUNS:
-        return Warehouse(spark, _KNOWN_RUNS[root])
-    wh = latest_run(spark, root)
+    state = state_of(spark, source_dir)
+    if not refresh and (root, state) in _KNOWN_RUNS:
+        return Warehouse(spark, _KNOWN_RUNS[root, state])
+    wh = latest_run(spark, root, state)
     if wh is None:
-        wh = build_warehouse(spark, source_dir)
-    _KNOWN_RUNS[root] = wh.path
+        return build_warehouse(spark, source_dir)
+    _KNOWN_RUNS[root, state] = wh.path
     return wh
 
 

@@ -9,9 +9,9 @@ from altimark.sources.store import LAYERS, Warehouse
 
 # Comment stored on each layer database, and the short label the layer listing shows.
 LAYER_COMMENTS = {
-    "staging": "Layer 1: Raw data from sources",
-    "reconciled": "Layer 2: Reconciled and integrated data",
-    "dwh": "Layer 3: Dimensional model for analytics",
+    "staging": "Sources as read, and their cleaned copies",
+    "reconciled": "One row per athlete, event, venue, weather month and performance",
+    "dwh": "Star schema for the reports",
 }
 LAYER_LABELS = {
     "staging": "Layer 1: Raw Data",

@@ -104,7 +104,7 @@ def read_gazetteer_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFr
     """Headerless Latin-1 gazetteer with 19 positional fields."""
     schema = T.StructType([T.StructField(c, S) for c in GAZETTEER_COLUMNS])
     df = spark.read.schema(schema).options(sep=sep, header=False, encoding="ISO-8859-1").csv(path)
-    return df.withColumn("geonameid", F.col("geonameid").try_cast("bigint")).where(F.col("geonameid").isNotNull())
+    return df.withColumn("geonameid", F.col("geonameid").try_cast("bigint"))
 
 
 def read_temperatures_csv(spark: SparkSession, path: str) -> DataFrame:

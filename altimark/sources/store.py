@@ -29,6 +29,7 @@ LAYERS = {
     "dwh": ["dim_date", "dim_venue", "dim_event", "dim_athlete", "dim_weather", "fact_performance"],
 }
 MARKER = "_LOAD_COMPLETE"
+MARKER_SCHEMA = "run string, source string, finished_ms long, code string, state string"
 
 
 def _code_version() -> str:
@@ -63,10 +64,10 @@ class Warehouse:
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table_path(layer, name))
 
-    def mark_complete(self, source: str) -> None:
+    def mark_complete(self, source: str, state: str = "") -> None:
+        """Publish the run; ``state`` tells which version of the source files it was loaded from."""
         marker = self.spark.createDataFrame(
-            [(self.path, source, int(time.time() * 1000), CODE_VERSION)],
-            "run string, source string, finished_ms long, code string",
+            [(self.path, source, int(time.time() * 1000), CODE_VERSION, state)], MARKER_SCHEMA
         )
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{MARKER}")
 
@@ -83,12 +84,21 @@ def new_run(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, f"{root}/runs/{run_id}")
 
 
-def latest_run(spark: SparkSession, root: str) -> Warehouse | None:
-    """Newest run whose completion marker exists, else None."""
+def source_state(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the names, sizes and modification times of all files under ``paths``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.agg(
+        F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    ).first()
+    return "-".join(map(str, found))
+
+
+def latest_run(spark: SparkSession, root: str, state: str | None = None) -> Warehouse | None:
+    """Newest run whose completion marker exists, loaded from source files in ``state`` if given; else None."""
     try:
-        markers = spark.read.schema("run string, source string, finished_ms long, code string").json(
-            f"{root}/runs/*/{MARKER}"
-        )
+        markers = spark.read.schema(MARKER_SCHEMA).json(f"{root}/runs/*/{MARKER}")
+        if state is not None:
+            markers = markers.where(F.col("state") == state)
         row = markers.where(F.col("code") == CODE_VERSION).agg(F.max("run").alias("run")).first()
     except AnalysisException:
         return None
