@@ -270,6 +270,21 @@ class Tokenizer:
         # Otherwise the optimizer would encode once for each use of the ids.
         return run.asNondeterministic()(text)
 
+    def encode_and_decode(self, text):
+        """Column of ``(token_ids, decoded)`` for a text column, by one Python process per task."""
+        name, vocabulary = self.lexicon, self.vocabulary
+
+        @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+        def run(texts: pa.Array) -> pa.Array:
+            encoder = worker_encoder(name, vocabulary)
+            ids = [encoder.encode(t.as_py()) for t in texts]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            decoded = pa.array((encoder.decode(i.tolist()) for i in ids), pa.string(), size=len(ids))
+            lists = pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else np.array([], np.int32))
+            return pa.StructArray.from_arrays([lists, decoded], ["token_ids", "decoded"])
+
+        return run.asNondeterministic()(text)
+
     def decode(self, ids):
         """Column of decoded texts for a column of token ids."""
         name, vocabulary = self.lexicon, self.vocabulary
@@ -301,9 +316,11 @@ def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
     Null and empty texts get no ids and an empty decoded text. Repeated rows stay.
     """
-    tokenizer = Tokenizer(docs, vocabulary_path)
-    encoded = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("token_ids")))
+    result = Tokenizer(docs, vocabulary_path).encode_and_decode(F.col("text"))
+    # The temporary column's name cannot be one of the documents' own.
+    name = "_".join(["encoded", *docs.columns])
+    encoded = docs.withColumn(name, result)
+    return encoded.withColumns({c: F.col(f"`{name}`.{c}") for c in ("token_ids", "decoded")}).drop(name)
 
 
 def encode_report(spark: SparkSession, source_dir: str) -> DataFrame:
