@@ -37,6 +37,9 @@ VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
 CACHED_WORDS = 300_000
 WORD_END = "</w>"
+ID_BITS = 24
+ID_MASK = (1 << ID_BITS) - 1
+NO_JOIN = 1 << 60
 
 
 def byte_letters() -> list[str]:
@@ -57,8 +60,14 @@ class Vocabulary:
         spec = json.loads(source)
         model = spec["model"]
         self.ids: dict[str, int] = model["vocab"]
-        self.ranks = {tuple(pair): i for i, pair in enumerate(model["merges"])}
-        self.letters = str.maketrans(dict(enumerate(byte_letters())))
+        # Ids of each byte's letter, within and at the end of a word; -1 where there is none.
+        self.inner = [self.ids.get(letter, -1) for letter in byte_letters()]
+        self.final = [self.ids.get(letter + WORD_END, -1) for letter in byte_letters()]
+        # Per pair of ids its rank and the id it becomes, as one number that sorts by rank.
+        self.joins = {
+            self.ids[a] << ID_BITS | self.ids[b]: rank << ID_BITS | self.ids[a + b]
+            for rank, (a, b) in enumerate(model["merges"])
+        }
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = special
         strings = {i: t for t, i in (self.ids | special).items()}
@@ -77,25 +86,30 @@ class Vocabulary:
 
     def word_ids(self, word: str) -> bytes:
         """Token ids of one word with its punctuation, four bytes each."""
-        pieces = [word] if word.isalpha() else self.piece.findall(word)
-        ids = [i for piece in pieces for i in self.merge(piece)]
-        return struct.pack(f"<{len(ids)}i", *ids)
+        return b"".join(map(self.merge, self.pieces(word)))
 
-    def merge(self, piece: str) -> list[int]:
+    def pieces(self, word: str) -> list[str]:
+        """A word's letters, digits and punctuation, which no merge joins."""
+        return [word] if word.isalpha() else self.piece.findall(word)
+
+    def merge(self, piece: str) -> bytes:
         """Token ids of one piece: the earliest learned pair is merged first, from the left."""
-        parts = list(piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters))
-        parts[-1] += WORD_END
-        rank, never = self.ranks.get, len(self.ranks)
-        ranks = [rank(pair, never) for pair in zip(parts, parts[1:], strict=False)]
-        while ranks and (best := min(ranks)) < never:
-            i = ranks.index(best)
-            parts[i] += parts.pop(i + 1)
-            del ranks[i]
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), never)
+        raw = piece.encode("utf-8", "surrogatepass")
+        parts = [self.inner[b] for b in raw]
+        parts[-1] = self.final[raw[-1]]
+        join = self.joins.get
+        found = [join(a << ID_BITS | b, NO_JOIN) for a, b in zip(parts, parts[1:], strict=False)]
+        while found and (best := min(found)) < NO_JOIN:
+            i = found.index(best)
+            parts[i] = best & ID_MASK
+            del parts[i + 1], found[i]
+            if i < len(found):
+                found[i] = join(parts[i] << ID_BITS | parts[i + 1], NO_JOIN)
             if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
-        return [self.ids[p] for p in parts if p in self.ids]
+                found[i - 1] = join(parts[i - 1] << ID_BITS | parts[i], NO_JOIN)
+        if -1 in parts:
+            parts = [p for p in parts if p >= 0]
+        return struct.pack(f"<{len(parts)}i", *parts)
 
 
 class Lexicon:
@@ -175,17 +189,26 @@ class Lexicon:
 
 
 class KnownWords(dict):
-    """Token ids of words met so far; others are looked up in the lexicon, else merged."""
+    """Token ids of words met so far; others are looked up in the lexicon, else merged.
+
+    A full cache is set aside, and words still in use come back from there.
+    """
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None):
         super().__init__()
         self.vocabulary, self.lexicon = vocabulary, lexicon
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.lexicon.find(word) if self.lexicon else None
+        ids = self.earlier.get(word)
+        if ids is None and self.lexicon:
+            ids = self.lexicon.find(word)
         if ids is None:
-            ids = self.vocabulary.word_ids(word)
+            pieces = self.vocabulary.pieces(word)
+            # A word in punctuation is often known without it.
+            ids = self.vocabulary.merge(word) if pieces == [word] else b"".join([self[p] for p in pieces])
         if len(self) >= CACHED_WORDS:
+            self.earlier = dict(self)
             self.clear()
         self[word] = ids
         return ids
