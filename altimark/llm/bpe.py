@@ -3,8 +3,8 @@
 The corpus decides which words are frequent. Their token ids are compiled into a
 minimal acyclic transducer: words share prefixes and suffixes, and the ids stand on the
 arcs. Executors map the file into memory, so all Python workers of a machine share one
-copy. A word outside the lexicon is merged pair by pair in the vocabulary's order, which
-gives the ids that the lexicon would have held.
+copy. Words outside the lexicon are merged pair by pair in the vocabulary's order, many
+words at a time, which gives the ids that the lexicon would have held.
 
 The vocabulary file is a byte-level BPE with word ends, in the JSON format of the
 ``tokenizers`` library: text is brought to NFC, white space runs become one space,
@@ -19,8 +19,10 @@ import mmap
 import os
 import struct
 import unicodedata
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 import pandas as pd
@@ -36,6 +38,7 @@ from altimark.sources.store import scratch_path
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
 CACHED_WORDS = 300_000
+TEXTS_AT_ONCE = 256
 WORD_END = "</w>"
 ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
@@ -61,13 +64,15 @@ class Vocabulary:
         model = spec["model"]
         self.ids: dict[str, int] = model["vocab"]
         # Ids of each byte's letter, within and at the end of a word; -1 where there is none.
-        self.inner = [self.ids.get(letter, -1) for letter in byte_letters()]
-        self.final = [self.ids.get(letter + WORD_END, -1) for letter in byte_letters()]
-        # Per pair of ids its rank and the id it becomes, as one number that sorts by rank.
-        self.joins = {
+        self.inner = np.array([self.ids.get(letter, -1) for letter in byte_letters()])
+        self.final = np.array([self.ids.get(letter + WORD_END, -1) for letter in byte_letters()])
+        # Pairs of ids in order, and for each its rank and the id it becomes, as one number that sorts by rank.
+        joins = {
             self.ids[a] << ID_BITS | self.ids[b]: rank << ID_BITS | self.ids[a + b]
             for rank, (a, b) in enumerate(model["merges"])
         }
+        self.pairs = np.array([*sorted(joins), NO_JOIN])
+        self.joins = np.array([joins.get(pair, NO_JOIN) for pair in self.pairs.tolist()])
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = special
         strings = {i: t for t, i in (self.ids | special).items()}
@@ -84,32 +89,53 @@ class Vocabulary:
         """Normalized text split at spaces and line ends, which no token crosses."""
         return self.normalized(text).replace("\n", " ").split(" ")
 
-    def word_ids(self, word: str) -> bytes:
-        """Token ids of one word with its punctuation, four bytes each."""
-        return b"".join(map(self.merge, self.pieces(word)))
-
     def pieces(self, word: str) -> list[str]:
         """A word's letters, digits and punctuation, which no merge joins."""
         return [word] if word.isalpha() else self.piece.findall(word)
 
-    def merge(self, piece: str) -> bytes:
-        """Token ids of one piece: the earliest learned pair is merged first, from the left."""
-        raw = piece.encode("utf-8", "surrogatepass")
-        parts = [self.inner[b] for b in raw]
-        parts[-1] = self.final[raw[-1]]
-        join = self.joins.get
-        found = [join(a << ID_BITS | b, NO_JOIN) for a, b in zip(parts, parts[1:], strict=False)]
-        while found and (best := min(found)) < NO_JOIN:
-            i = found.index(best)
-            parts[i] = best & ID_MASK
-            del parts[i + 1], found[i]
-            if i < len(found):
-                found[i] = join(parts[i] << ID_BITS | parts[i + 1], NO_JOIN)
-            if i:
-                found[i - 1] = join(parts[i - 1] << ID_BITS | parts[i], NO_JOIN)
-        if -1 in parts:
-            parts = [p for p in parts if p >= 0]
-        return struct.pack(f"<{len(parts)}i", *parts)
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank and new id of each pair of ids, ``NO_JOIN`` for pairs that never merge."""
+        pairs = left << ID_BITS | right
+        at = self.pairs.searchsorted(pairs)
+        return np.where((self.pairs[at] == pairs) & (left >= 0), self.joins[at], NO_JOIN)
+
+    def merge(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """Token ids of each piece, four bytes each.
+
+        In every piece the earliest learned pair is merged first, from the left. Pieces of
+        one length go together, as the rows of a table that loses a column with each merge.
+        """
+        by_length: dict[int, list[tuple[str, bytes]]] = {}
+        for piece in pieces:
+            raw = piece.encode("utf-8", "surrogatepass")
+            by_length.setdefault(len(raw), []).append((piece, raw))
+        merged = {}
+        for length, group in by_length.items():
+            letters = np.frombuffer(b"".join([raw for _, raw in group]), np.uint8).reshape(-1, length)
+            parts = self.inner[letters]
+            parts[:, -1] = self.final[letters[:, -1]]
+            names = np.array([piece for piece, _ in group], object)
+            found = self.join(parts[:, :-1], parts[:, 1:])
+            while len(names):
+                at = found.argmin(1) if found.shape[1] else np.zeros(len(names), int)
+                best = found[np.arange(len(names)), at] if found.shape[1] else np.full(len(names), NO_JOIN)
+                live = best < NO_JOIN
+                done, size = parts[~live].astype("<i4"), 4 * parts.shape[1]
+                ids = done.tobytes()
+                merged |= {piece: ids[i * size : (i + 1) * size] for i, piece in enumerate(names[~live])}
+                # Bytes that the vocabulary lacks leave no id.
+                merged |= {names[~live][i]: done[i][done[i] >= 0].tobytes() for i in np.flatnonzero((done < 0).any(1))}
+                names, parts, found, at, best = (x[live] for x in (names, parts, found, at, best))
+                if not len(names):
+                    break
+                rows, column = np.arange(len(names)), at[:, None]
+                parts[rows, at] = best & ID_MASK
+                parts = parts[np.arange(parts.shape[1]) != column + 1].reshape(len(rows), -1)
+                found = found[np.arange(found.shape[1]) != column].reshape(len(rows), parts.shape[1] - 1)
+                for pair, has in ((at, at < found.shape[1]), (at - 1, at > 0)):
+                    r, c = rows[has], pair[has]
+                    found[r, c] = self.join(parts[r, c], parts[r, c + 1])
+        return merged
 
 
 class Lexicon:
@@ -120,8 +146,13 @@ class Lexicon:
     an arc agree on them, which makes more states equal. A state is the number of its
     arcs, the place of its final ids, the arcs' bytes, then each arc's target and the
     place of its ids. Places are offsets in the file; 0 means none.
+
+    A table of one byte per checksum value closes the file. It is set for the words held,
+    so that most other words are told apart without a walk through the states.
     """
 
+    CHECKSUMS = 1 << 20
+
     STATE = struct.Struct("<BI")
     ARC = struct.Struct("<II")
     BYTES = [bytes([b]) for b in range(256)]
@@ -129,9 +160,11 @@ class Lexicon:
     @staticmethod
     def compile(entries: dict[str, bytes]) -> bytes:
         trie: dict = {}
+        held = bytearray(Lexicon.CHECKSUMS)
         for word, ids in entries.items():
-            node = trie
-            for b in word.encode("utf-8", "surrogatepass"):
+            node, raw = trie, word.encode("utf-8", "surrogatepass")
+            held[zlib.crc32(raw) % Lexicon.CHECKSUMS] = 1
+            for b in raw:
                 node = node.setdefault(b, {})
             node[-1] = tuple(i for (i,) in struct.iter_unpack("<i", ids))
         out, places = bytearray(Lexicon.ARC.size), {}
@@ -160,11 +193,12 @@ class Lexicon:
         root, common = put_state(trie)
         start = put_ids(common)
         out[: Lexicon.ARC.size] = Lexicon.ARC.pack(root, start)
-        return bytes(out)
+        return bytes(out + held)
 
     def __init__(self, data):
         self.data = data
         self.start = self.ARC.unpack_from(data, 0)
+        self.held = len(data) - self.CHECKSUMS
 
     def ids_at(self, place: int) -> bytes:
         n = int.from_bytes(self.data[place : place + 2], "little")
@@ -173,8 +207,11 @@ class Lexicon:
     def find(self, word: str) -> bytes | None:
         """Ids of ``word``, or None if the lexicon does not hold it."""
         data, (at, ids) = self.data, self.start
+        raw = word.encode("utf-8", "surrogatepass")
+        if not data[self.held + zlib.crc32(raw) % self.CHECKSUMS]:
+            return None
         passed = [ids]
-        for b in word.encode("utf-8", "surrogatepass"):
+        for b in raw:
             first = at + self.STATE.size
             n = data[at]
             i = data.find(self.BYTES[b], first, first + n)
@@ -194,24 +231,30 @@ class KnownWords(dict):
     A full cache is set aside, and words still in use come back from there.
     """
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None):
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
         super().__init__()
         self.vocabulary, self.lexicon = vocabulary, lexicon
         self.earlier: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.earlier.get(word)
-        if ids is None and self.lexicon:
-            ids = self.lexicon.find(word)
-        if ids is None:
-            pieces = self.vocabulary.pieces(word)
-            # A word in punctuation is often known without it.
-            ids = self.vocabulary.merge(word) if pieces == [word] else b"".join([self[p] for p in pieces])
+    def learn(self, words: Iterable[str]) -> None:
+        """Make all ``words`` known, merging together those that neither cache nor lexicon holds."""
         if len(self) >= CACHED_WORDS:
             self.earlier = dict(self)
             self.clear()
-        self[word] = ids
-        return ids
+        rare = {}
+        for word in set(filterfalse(self.__contains__, words)):
+            ids = self.earlier.get(word)
+            if ids is None and self.lexicon:
+                ids = self.lexicon.find(word)
+            if ids is None:
+                rare[word] = self.vocabulary.pieces(word)
+            else:
+                self[word] = ids
+        # A word in punctuation is often known without it.
+        self.update(self.vocabulary.merge({p for pieces in rare.values() for p in pieces if p not in self}))
+        for word, pieces in rare.items():
+            if pieces != [word]:
+                self[word] = b"".join([self[p] for p in pieces])
 
 
 class Encoder:
@@ -220,15 +263,24 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
         self.vocabulary, self.known = vocabulary, KnownWords(vocabulary, lexicon)
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of a whole text; the special tokens' own strings become those tokens."""
-        v, found = self.vocabulary, []
-        for part in v.split_special.split(text or "") if v.split_special else [text or ""]:
-            if part in v.special:
-                found.append(struct.pack("<i", v.special[part]))
-            else:
-                found += map(self.known.__getitem__, v.words(part))
-        return np.frombuffer(b"".join(found), "<i4")
+    def parts(self, text: str | None) -> list[str]:
+        """A text cut before and after the special tokens' own strings."""
+        cut = self.vocabulary.split_special
+        return cut.split(text or "") if cut else [text or ""]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Token ids of whole texts; the special tokens' own strings become those tokens."""
+        v, texts = self.vocabulary, iter(texts)
+        while some := list(islice(texts, TEXTS_AT_ONCE)):
+            self.known.learn(chain.from_iterable(v.words(part) for t in some for part in self.parts(t)))
+            for text in some:
+                found = []
+                for part in self.parts(text):
+                    if part in v.special:
+                        found.append(struct.pack("<i", v.special[part]))
+                    else:
+                        found += map(self.known.__getitem__, v.words(part))
+                yield np.frombuffer(b"".join(found), "<i4")
 
     def decode(self, ids: list[int]) -> str:
         """Token strings joined by spaces: the vocabulary file names no other decoder."""
@@ -276,8 +328,9 @@ class Tokenizer:
         levels = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).withColumn("above", above)
         least = levels.where(F.col("above") <= lexicon_words).agg(F.min("n")).first()[0]
         frequent = counts.where(F.col("n") >= least).collect() if least else []
-        ids = Vocabulary(source).word_ids
-        self.lexicon = ship(spark, Lexicon.compile({row.word: ids(row.word) for row in frequent}))
+        known = KnownWords(Vocabulary(source))
+        known.learn([row.word for row in frequent])
+        self.lexicon = ship(spark, Lexicon.compile({row.word: known[row.word] for row in frequent}))
 
     def encode(self, text):
         """Column of token ids (``array<int>``) for a text column; null counts as empty."""
@@ -286,7 +339,7 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def run(texts: pa.Array) -> pa.Array:
             encoder = worker_encoder(name, vocabulary)
-            ids = [encoder.encode(t.as_py()) for t in texts]
+            ids = list(encoder.encode(t.as_py() for t in texts))
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             return pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else np.array([], np.int32))
 
@@ -300,7 +353,7 @@ class Tokenizer:
         @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
         def run(texts: pa.Array) -> pa.Array:
             encoder = worker_encoder(name, vocabulary)
-            ids = [encoder.encode(t.as_py()) for t in texts]
+            ids = list(encoder.encode(t.as_py() for t in texts))
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             decoded = pa.array((encoder.decode(i.tolist()) for i in ids), pa.string(), size=len(ids))
             lists = pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else np.array([], np.int32))
