@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from altimark.plans import analytics, clean, reconcile, reports, validation
+from altimark.plans import analytics, clean, conditions, reconcile, reports, run_report, validation
 from altimark.plans import warehouse as wh_plan
 from altimark.plans.clean import CLEAN_RESULTS_COLUMNS
 from altimark.plans.warehouse import dims_of, open_warehouse, read_sources
@@ -194,6 +194,31 @@ def altitude_effect_by_event(spark, source_dir):
     return analytics.altitude_effect_by_event(_fact(w), d["dim_event"], d["dim_venue"])
 
 
+def record_progression(spark, source_dir):
+    w = _wh(spark, source_dir)
+    return analytics.record_progression(_fact(w), dims_of(w))
+
+
+def nearest_weather_city(spark, source_dir):
+    w = _wh(spark, source_dir)
+    return conditions.nearest_weather_city(
+        w.table("reconciled", "venues"), w.table("staging", "clean_temperature"), w.table("staging", "clean_cities")
+    )
+
+
+def _with_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return conditions.with_conditions(_fact(w), dims_of(w), nearest_weather_city(spark, source_dir))
+
+
+def specialization_conditions(spark, source_dir):
+    return conditions.specialization_conditions(_with_conditions(spark, source_dir))
+
+
+def environment_effect_model(spark, source_dir):
+    return conditions.environment_effect_model(_with_conditions(spark, source_dir))
+
+
 def weather_coverage(spark, source_dir):
     w = _wh(spark, source_dir)
     return analytics.weather_coverage(
@@ -237,14 +262,6 @@ def health_check(spark, source_dir):
 
 # Load diagnostics
 
-def _linked(w: Warehouse) -> DataFrame:
-    return reconcile.linked_performances(
-        w.table("staging", "clean_results"), w.table("reconciled", "athletes"), w.table("reconciled", "events"),
-        w.table("reconciled", "venues"), w.table("reconciled", "weather_conditions"),
-        matches=w.table("work", "weather_matches"),
-    )
-
-
 def profile_sources(spark, source_dir):
     w = _wh(spark, source_dir)
     return reports.profile_sources(
@@ -254,22 +271,16 @@ def profile_sources(spark, source_dir):
 
 
 def match_rates(spark, source_dir):
-    w = _wh(spark, source_dir)
-    star = reports.star_before_filters(w.table("reconciled", "performances"), w.table("reconciled", "events"), dims_of(w))
-    tiers = reconcile.weather_tiers(w.table("staging", "clean_results"), w.table("reconciled", "venues"),
-                                    w.table("work", "weather_matches"))
-    return reports.match_rates(w.table("reconciled", "venues"), tiers, star)
+    return _wh(spark, source_dir).table("work", "match_rates")
 
 
 def attrition_report(spark, source_dir):
-    w = _wh(spark, source_dir)
-    perf, events, d = w.table("reconciled", "performances"), w.table("reconciled", "events"), dims_of(w)
-    linked = _linked(w)
-    return reports.attrition_report(
-        w.table("staging", "raw_results"), w.table("staging", "clean_results"), w.table("reconciled", "athletes"),
-        linked, perf, reports.half_marathon_survivors(perf, events),
-        reports.plausible_rows(perf, events, d), _fact(w),
-    )
+    return _wh(spark, source_dir).table("work", "removed_rows")
+
+
+def load_run_report(spark, source_dir):
+    """Match rates and removed rows that the newest load counted and stored."""
+    return run_report.load_run_report(_wh(spark, source_dir))
 
 
 def outlier_report(spark, source_dir):
@@ -284,7 +295,7 @@ def fact_summary(spark, source_dir):
 
 
 def grain_duplicates(spark, source_dir):
-    return reports.grain_duplicates(reconcile.keyed_rows(_linked(_wh(spark, source_dir))))
+    return reports.grain_duplicates(reconcile.keyed_rows(run_report.linked_lines(_wh(spark, source_dir))))
 
 
 def athlete_spelling_loss(spark, source_dir):

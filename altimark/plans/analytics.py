@@ -158,6 +158,34 @@ def top_performers(fact, dims, per_event: int = 3) -> DataFrame:
     ).orderBy("event_name", "rank_in_event")
 
 
+def record_progression(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Every day's best mark that beat all earlier days, per event and gender.
+
+    Results are first reduced to one row per day, so the running comparison sees at most
+    one row per event, gender and date.
+    """
+    value = F.when(F.col("measurement_unit") == "seconds", F.col("result_value")).otherwise(-F.col("result_value"))
+    days = (
+        fact.select("athlete_key", "event_key", "venue_key", "date_key", "gender", "result_value")
+        .join(dims["dim_event"].select("event_key", "event_name", "measurement_unit"), "event_key")
+        .join(dims["dim_athlete"].select("athlete_key", "athlete_name"), "athlete_key")
+        .join(dims["dim_venue"].select("venue_key", "venue_name"), "venue_key")
+        .join(dims["dim_date"].select("date_key", "full_date"), "date_key")
+        .groupBy("event_name", "gender", "full_date")
+        .agg(F.min(F.struct(value.alias("order"), "athlete_name", "venue_name", "result_value")).alias("best"))
+    )
+    by_date = Window.partitionBy("event_name", "gender").orderBy("full_date")
+    earlier = F.min("best.order").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    records = days.withColumn("earlier", earlier).where(
+        F.col("earlier").isNull() | (F.col("best.order") < F.col("earlier"))
+    )
+    return records.select(
+        "event_name", "gender", "full_date", "best.result_value", "best.athlete_name", "best.venue_name",
+        F.lag("best.result_value").over(by_date).alias("previous_value"),
+        F.datediff(F.lead("full_date").over(by_date), "full_date").alias("days_held"),
+    )
+
+
 def integrated_sample(fact, dims, low: int = 1000, high: int = 1350, top: int = 10) -> DataFrame:
     """Ten best fully joined performances scoring strictly between ``low`` and ``high``."""
     star = _full_star(fact.where((F.col("performance_score") > low) & (F.col("performance_score") < high)), dims)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from altimark.plans import clean, dimensions, fact, reconcile
+from altimark.plans.run_report import store_reports
 from altimark.plans.validation import enforce_constraints
 from altimark.sources.raw import read_gazetteer, read_results, read_temperatures
 from altimark.sources.store import LAYERS, Warehouse, latest_run, new_run, source_state, warehouse_root
@@ -143,6 +144,7 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     build_into(wh, read_sources(spark, source_dir))
     # A load that breaks a declared constraint fails here and is never marked complete.
     enforce_constraints(wh)
+    store_reports(wh)
     wh.mark_complete(os.path.abspath(source_dir) if "://" not in source_dir else source_dir, state)
     _KNOWN_RUNS[root, state] = wh.path
     return wh

@@ -189,3 +189,13 @@ def test_spelling_loss_equals_line_level_counts(spark, source):
         F.count_if(title_case(strip("athlete_name")) != F.col("survivor")).alias("lost_lines"),
     ).where(F.col("lost_lines") > 0)
     assert rows(jobs.athlete_spelling_loss(spark, source)) == rows(want)
+
+
+def test_load_report_fits_the_stored_tables(spark, source):
+    rows = {(r.report, r.step): r for r in jobs.load_run_report(spark, source).collect()}
+    assert rows["removed", "fact_keys"].kept == jobs.build_fact(spark, source).count()
+    assert rows["removed", "grain_dedup"].kept == jobs.reconcile_performances(spark, source).count()
+    assert {k[1]: (r.kept, r.total) for k, r in rows.items() if k[0] == "match"} == {
+        r.step: (r.matched, r.total) for r in jobs.match_rates(spark, source).collect()}
+    for r in rows.values():
+        assert r.pct is None if r.total == 0 else abs(float(r.pct) - 100 * r.kept / r.total) <= 0.0501
