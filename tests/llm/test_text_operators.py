@@ -134,7 +134,7 @@ def test_encoding_equals_the_tokenizer_library(spark, docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
     library = Tokenizer.from_file(path)
-    odd = "I'LL <|endoftext|> ΑΣ  café ½ 12 don't--stop! <|ENDOFTEXT|>"
+    odd = "I'LL <|endoftext|> ΑΣ  café ½ 12 don't--stop! <|ENDOFTEXT|> " + "qzx" * 700 + " 日本語 \x01é"
     rows = docs.unionByName(spark.createDataFrame([(99, odd, "a", "en")], DOC).withColumnRenamed("lang", "quality"))
     for r in bpe.encode_documents(rows, path).collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids
