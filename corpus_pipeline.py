@@ -9,9 +9,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from altimark.llm.bpe import VOCABULARY, Tokenizer
+from altimark.llm.bpe import VOCABULARY, encode_documents
 from altimark.llm.mixing import mixed_documents
 from altimark.llm.quality import drop_rejected
 from altimark.llm.simhash import drop_near_duplicates
@@ -40,10 +39,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
+    """Token ids of every document of the mix, and the text that they decode to."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    ids = Tokenizer(docs, vocabulary).encode(F.col("text"))
-    return docs.select("doc_id", "source", "lang", ids.alias("token_ids"))
+    return encode_documents(docs, vocabulary).select("doc_id", "source", "lang", "token_ids", "decoded")
 
 
 STAGES = [

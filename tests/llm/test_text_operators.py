@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from altimark.llm import bpe, chat, licenses, mixing, quality, simhash, token_counts, topk, toxicity, urls
 from altimark.llm.components import connected_components
 
@@ -142,6 +143,17 @@ def test_encoding_equals_the_tokenizer_library(spark, docs):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_pipeline_ends_with_ids_and_decoded_texts(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    rows = spark.createDataFrame([(1, "A river town.", "a", "en"), (2, None, "b", "en")], DOC)
+    got = {r.doc_id: r for r in corpus_pipeline.token_ids(spark, rows, "").collect()}
+    for r in rows.collect():
+        ids = library.encode(r.text or "", add_special_tokens=False).ids
+        assert (got[r.doc_id].token_ids, got[r.doc_id].decoded) == (ids, library.decode(ids, skip_special_tokens=False))
+
+
 def test_lexicon_returns_what_was_compiled():
     entries = {w: np.array(i, "<i4").tobytes() for w, i in {
         "walk": [1, 2], "walked": [1, 2, 3], "talked": [4, 3], "": [], "x": [70000]}.items()}
