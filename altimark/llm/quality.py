@@ -2,7 +2,7 @@
 
 Repetitive text compresses far better than prose of its length and random text
 (encoded data, keys, noise) far worse. Each document is compressed whole and in
-fixed chunks; the accepted band of ratios widens with the length, because a
+fixed chunks; the accepted band of ratios rises with the length, because a
 compressor finds more to reuse in longer text.
 """
 
@@ -25,12 +25,30 @@ MAX_REPEATED_SHARE = 30  # per cent of the words
 WINDOW = 8
 
 # Accepted uncompressed/compressed ratios: (from this many bytes, lowest, highest).
+# The limits lie just outside the ratios of texts labelled clean, in four languages; from
+# 65,536 bytes on, outside those of such texts joined together.
 BANDS = (
-    (0, 0.0, 2.0),
-    (256, 1.0, 2.4),
-    (1024, 1.35, 2.7),
-    (4096, 1.4, 3.0),
-    (16384, 1.45, 3.6),
+    (0, 1.0, 1.4),
+    (128, 1.0, 1.6),
+    (181, 1.1, 1.65),
+    (256, 1.2, 1.75),
+    (362, 1.3, 1.9),
+    (512, 1.4, 1.95),
+    (724, 1.5, 2.07),
+    (1024, 1.6, 2.1),
+    (1448, 1.7, 2.2),
+    (2048, 1.75, 2.22),
+    (2896, 1.85, 2.27),
+    (4096, 1.9, 2.33),
+    (5792, 2.0, 2.4),
+    (8192, 2.1, 2.45),
+    (11585, 2.15, 2.48),
+    (16384, 2.2, 2.5),
+    (23170, 2.2, 2.55),
+    (32768, 2.25, 2.6),
+    (46340, 2.3, 2.65),
+    (65536, 2.3, 2.75),
+    (262144, 2.3, 2.9),
 )
 CHUNK_BYTES = 4096
 ZSTD_LEVEL = 3

@@ -108,6 +108,25 @@ def test_compression_bands_reject_repetition_and_noise():
     assert quality.duplicate_lines("a\nb\na\n\n\na ") == 1
 
 
+def test_compression_bands_part_clean_texts_from_bad_ones(data_dir):
+    import pyarrow.parquet as pq
+    import zstandard
+
+    zstd = zstandard.ZstdCompressor(level=3)
+    texts, labels = (pq.read_table(f"{data_dir}/sf0.01/{name}.parquet").to_pylist() for name in ("documents", "labels"))
+    texts = {r["doc_id"]: r["text"] for r in texts}
+    held = {0: [], 1: []}
+    for r in labels:
+        n_words, _, _, _, n_repeated, _, inside, *_ = quality.measure(texts[r["doc_id"]], zstd)
+        if n_words >= 20 and 100 * n_repeated <= 30 * n_words:
+            held[r["quality"]].append(inside)
+    assert all(held[1]) and held[0].count(False) > len(held[0]) / 2
+    rng = random.Random(8)
+    for n in (20, 40, 76):  # made-up noise: words of random letters and digits
+        noise = " ".join("".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=12)) for _ in range(n))
+        assert not quality.measure(noise, zstd)[6]
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 37)), ["a", "b", "c", None][i % 4], "en") for i in range(2000)]
     docs = spark.createDataFrame([*rows, (-1, None, "b", "en")], DOC)
