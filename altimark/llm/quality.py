@@ -2,7 +2,7 @@
 
 Repetitive text compresses far better than prose of its length and random text
 (encoded data, keys, noise) far worse. Each document is compressed whole and in
-fixed chunks; the accepted band of ratios rises with the length, because a
+chunks of one size; the accepted band of ratios rises with the length, because a
 compressor finds more to reuse in longer text.
 """
 
@@ -113,7 +113,10 @@ def measure(text: str | None, zstd: zstandard.ZstdCompressor, bands=BANDS, chunk
         return len(part) / len(zstd.compress(part)) if part else 1.0
 
     whole = ratio(raw)
-    chunks = [raw[i : i + chunk] for i in range(0, len(raw) - chunk + 1, chunk)]
+    starts = list(range(0, len(raw) - chunk + 1, chunk))
+    if starts and len(raw) % chunk:
+        starts.append(len(raw) - chunk)  # the rest, filled up with the text before it
+    chunks = [raw[i : i + chunk] for i in starts]
     return (
         len(words),
         len(text) - sum(map(text.count, WORD_SPACE)),
@@ -148,14 +151,15 @@ def judge_quality(docs: DataFrame, text_col: str = "text", bands=BANDS, chunk: i
 
     ``base_failed``: fewer than 20 words, or over 30 % of the words in repeated
     windows. ``kept``: the base rules hold, the ratio of the whole text lies in the
-    band of its length, and at most half of its fixed chunks lie outside theirs.
+    band of its length, and fewer than half of its chunks lie outside theirs. The last
+    chunk ends with the text; texts shorter than a chunk have none.
 
     Null and empty texts have no words, so they fail the base rules. A column
     already named ``quality`` is replaced; all others and repeated rows stay.
     """
     m = F.col("_m")
     base_failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED_SHARE * m.n_words)
-    kept = ~base_failed & m.in_band & (2 * m.n_odd_chunks <= m.n_chunks)
+    kept = ~base_failed & m.in_band & ((m.n_chunks == 0) | (2 * m.n_odd_chunks < m.n_chunks))
     return (
         docs.withColumn("_m", text_measures(F.col(text_col), bands, chunk))
         .withColumn("quality", F.struct("_m.*", base_failed.alias("base_failed"), kept.alias("kept")))

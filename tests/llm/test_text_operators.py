@@ -127,6 +127,17 @@ def test_compression_bands_part_clean_texts_from_bad_ones(data_dir):
         assert not quality.measure(noise, zstd)[6]
 
 
+def test_chunks_cover_the_end_of_a_text(spark):
+    """Half of each text is made-up noise, in either order; wide bands for whole texts leave the verdict to the chunks."""
+    rng = random.Random(9)
+    prose = " ".join(rng.choices([sentence(rng, 1) for _ in range(900)], k=1200))[:4096]
+    noise = " ".join("".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(400))[:4090]
+    docs = spark.createDataFrame([(1, prose + noise), (2, noise + prose), (3, prose), (4, prose[:3000])], "doc_id long, text string")
+    bands = ((0, 0.0, 9.0), (4096, 1.6, 9.0), (4097, 0.0, 9.0))
+    got = {r.doc_id: (r.n_chunks, r.n_odd_chunks, r.kept) for r in quality.judge_quality(docs, bands=bands).select("doc_id", "quality.*").collect()}
+    assert got == {1: (2, 1, False), 2: (2, 1, False), 3: (1, 0, True), 4: (0, 0, True)}
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 37)), ["a", "b", "c", None][i % 4], "en") for i in range(2000)]
     docs = spark.createDataFrame([*rows, (-1, None, "b", "en")], DOC)
