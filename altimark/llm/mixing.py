@@ -2,7 +2,7 @@
 
 Each source gets a share of all words by its weight, but at most three times its own
 size; what it cannot use is shared out again by weight. Documents lie in a random
-order fixed by their ids, cut into blocks. A source is taken whole as often as its
+order fixed by their ids, cut into blocks of similar size, several to a shard. A source is taken whole as often as its
 target allows, and the rest of the target is a run of that order.
 
 A splitting tree deals the blocks out to the output shards: every node draws half of
@@ -23,8 +23,11 @@ from altimark.llm.tables import stored
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-BLOCK_BITS = (8, 16)  # 256 to 65,536 blocks a source, growing with the words
+SUM_BITS = (8, 16)  # 256 to 65,536 sums a source to find where its words run out
 SHARD_WORDS = 1 << 22
+SHARD_BLOCKS = 64  # at least, of all sources together
+SOURCE_BLOCKS = 8  # of each source in a shard, unless they would be tiny
+TINY = 1 << 14  # blocks of this part of a shard are not cut further
 CUTS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -55,8 +58,15 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REP
     return w.select("source", "source_size", target.cast("double").alias("target"))
 
 
-def block_of(ticket, bits: int):
-    return F.shiftright(ticket, 63 - bits).cast("int")
+def block_of(ticket, bits):
+    return F.call_function("shiftright", ticket, F.lit(63) - bits).cast("int")
+
+
+def block_bits(levels: int, shard_words: int):
+    """Column: into how many blocks, as a power of two, a source of ``source_size`` words is cut."""
+    even = F.col("target") / (SOURCE_BLOCKS << levels)
+    words = F.greatest(F.least(even, F.lit(shard_words / SHARD_BLOCKS)), F.lit(max(1.0, shard_words / TINY)))
+    return F.ceil(F.log2(F.greatest(F.col("source_size") / words, F.lit(1.0)))).cast("int")
 
 
 def next_cut(docs: DataFrame, wanted: DataFrame, bits: int) -> DataFrame:
@@ -90,14 +100,13 @@ def next_cut(docs: DataFrame, wanted: DataFrame, bits: int) -> DataFrame:
     )
 
 
-def mix_plan(docs: DataFrame, bits: int, levels: int) -> DataFrame:
-    """What the mix takes, per source and block, from ``docs(source, size, ticket)``.
+def mix_plan(docs: DataFrame, bits: int) -> DataFrame:
+    """What the mix takes of each source from ``docs(source, size, ticket)``.
 
-    Returns ``(source, block, source_size, target, passes, cuts, shards)``. A document is
-    taken ``passes`` times, and once more if it lies in one of ``cuts``; its copies go to
-    the first of ``shards`` in turn.
+    Returns ``(source, source_size, target, passes, cuts)``. A document is taken
+    ``passes`` times, and once more if it lies in one of ``cuts``.
     """
-    docs = docs.withColumn("block", block_of(F.col("ticket"), bits))
+    docs = docs.withColumn("block", block_of(F.col("ticket"), F.lit(bits)))
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = stored(source_targets(stored(sizes, "source_sizes")), "source_targets")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -118,14 +127,18 @@ def mix_plan(docs: DataFrame, bits: int, levels: int) -> DataFrame:
             F.floor(left).alias("largest"), so_far.alias("cuts"),
         ), "wanted")
     cuts = wanted.select(F.col("source").alias("cut"), "cuts")
-    plan = plan.join(cuts, F.col("source").eqNullSafe(F.col("cut"))).drop("cut")
-    blocks = plan.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit((1 << bits) - 1))))
-    return deal_blocks(stored(blocks, "mix_blocks"), bits, levels)
+    return plan.join(cuts, F.col("source").eqNullSafe(F.col("cut"))).drop("cut")
 
 
-def deal_blocks(blocks: DataFrame, bits: int, levels: int) -> DataFrame:
-    """Add ``shards``, one for each time that a block may be drawn, by a tree of ``levels`` splits."""
-    last_start = F.shiftleft(F.col("block").cast("long"), 63 - bits)
+def deal_blocks(plan: DataFrame, levels: int) -> DataFrame:
+    """``(s, b, shards)``: the shards of each source's blocks, by a tree of ``levels`` splits.
+
+    A block has one shard for each time that it may be drawn; blocks never drawn are left out.
+    ``plan`` is that of :func:`mix_plan` with ``bits``, the number of blocks as a power of two.
+    """
+    last = F.call_function("shiftleft", F.lit(1), F.col("bits")) - 1
+    blocks = plan.withColumn("block", F.explode(F.sequence(F.lit(0), last)))
+    last_start = F.call_function("shiftleft", F.col("block").cast("long"), F.lit(63) - F.col("bits"))
     reached = F.exists("cuts", lambda c: c.upto >= last_start)
     draws = F.col("passes") + F.when(reached, 1).otherwise(0)
     units = blocks.where(draws > 0).select(
@@ -137,9 +150,7 @@ def deal_blocks(blocks: DataFrame, bits: int, levels: int) -> DataFrame:
         left = 2 * drawn <= F.count(F.lit(1)).over(node)
         units = units.withColumn("node", 2 * F.col("node") + F.when(left, 0).otherwise(1))
     dealt = units.groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("draw", "node"))).alias("dealt"))
-    dealt = dealt.select(F.col("source").alias("s"), F.col("block").alias("b"), F.col("dealt.node").alias("shards"))
-    same = F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b"))
-    return blocks.join(dealt, same, "left").drop("s", "b")
+    return dealt.select(F.col("source").alias("s"), F.col("block").alias("b"), F.col("dealt.node").alias("shards"))
 
 
 def mix_sources(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -156,21 +167,23 @@ def mix_sources(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     narrow = stored(keyed.select("source", F.col("_size").alias("size"), F.col("_ticket").alias("ticket")), "document_sizes")
     words = narrow.agg(F.sum("size")).first()[0] or 0
     levels = math.ceil(math.log2(max(1, words / shard_words)))
-    bits = min(max(levels, BLOCK_BITS[0]), BLOCK_BITS[1])
-    plan = stored(mix_plan(narrow, bits, min(levels, bits)), "mix_plan")
-    return with_plan(keyed.withColumn("_block", block_of(F.col("_ticket"), bits)), plan).drop("_size", "_ticket", "_block")
+    plan = mix_plan(narrow, min(max(levels, SUM_BITS[0]), SUM_BITS[1]))
+    plan = stored(plan.withColumn("bits", block_bits(levels, shard_words)), "mix_plan")
+    return with_plan(keyed, plan, stored(deal_blocks(plan, levels), "dealt_blocks")).drop("_size", "_ticket")
 
 
-def with_plan(keyed: DataFrame, plan: DataFrame) -> DataFrame:
-    ours = plan.select(F.struct("*").alias("_p"))
-    same = F.col("source").eqNullSafe(F.col("_p.source")) & (F.col("_block") == F.col("_p.block"))
+def with_plan(keyed: DataFrame, plan: DataFrame, dealt: DataFrame) -> DataFrame:
+    ours = F.broadcast(plan.select(F.struct("*").alias("_p")))
+    dealt = dealt.select(F.struct("*").alias("_d"))
+    same = F.col("source").eqNullSafe(F.col("_d.s")) & (block_of(F.col("_ticket"), F.col("_p.bits")) == F.col("_d.b"))
     more = F.exists("_p.cuts", lambda c: (F.col("_ticket") > c.after) & (F.col("_ticket") <= c.upto)
                     & (F.col("_size") <= c.largest) & (F.col("_size") > 0))
     copies = F.col("_p.passes") + F.when(more, 1).otherwise(0)
-    shards = F.slice(F.coalesce("_p.shards", F.array().cast("array<int>")), F.lit(1), copies)
-    return keyed.join(ours, same).withColumn("mix", F.struct(
+    shards = F.slice(F.coalesce("_d.shards", F.array().cast("array<int>")), F.lit(1), copies)
+    planned = keyed.join(ours, F.col("source").eqNullSafe(F.col("_p.source"))).join(dealt, same, "left")
+    return planned.withColumn("mix", F.struct(
         F.col("_size").alias("size"), "_p.source_size", "_p.target", shards.alias("shards")
-    )).drop("_p")
+    )).drop("_p", "_d")
 
 
 def mix_report(spark: SparkSession, source_dir: str) -> DataFrame:

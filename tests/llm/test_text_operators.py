@@ -154,6 +154,14 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mixed_documents(docs).count() == sum(len(r.shards) for r in mix)
 
 
+def test_many_shards_each_hold_every_source(spark):
+    name = "case when id % 3 = 0 then 'large' else concat('s', id % 5) end"
+    docs = spark.range(24_000).selectExpr("id as doc_id", "'w w' as text", f"{name} as source", "'en' as lang")
+    mix = mixing.mix_sources(docs, shard_words=200).selectExpr("source", "explode(mix.shards) as shard")
+    shards = Counter(r.source for r in mix.distinct().collect())
+    assert len(shards) == 6 and min(shards.values()) > 0.95 * 256
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 0)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
