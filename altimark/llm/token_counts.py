@@ -3,7 +3,8 @@
 An Aho-Corasick automaton finds every vocabulary piece in a text in one pass. Viterbi's
 dynamic programme keeps, for each position, only the best score of a segmentation up to
 there and its number of pieces. Ties go as in the tokenizer: of equally good pieces that
-end at one position, the longest stays.
+end at one position, the longest stays. With byte fallback, a letter outside the vocabulary
+costs one token for each of its UTF-8 bytes.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ def read_pieces(path: str) -> dict[str, float]:
     """Pieces of a sentencepiece model with log-probabilities from their frequency rank.
 
     The model's pieces are ordered by how early they were merged; a piece of rank r
-    gets -log(r), as words do under Zipf's law. Control and byte pieces are left out.
+    gets -log(r), as words do under Zipf's law. Control pieces are left out, and byte
+    pieces too: they stand for letters outside the vocabulary, not for text.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     plain = [i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
@@ -36,9 +38,10 @@ def read_pieces(path: str) -> dict[str, float]:
 
 
 class Counter:
-    """Counts pieces of texts under one unigram vocabulary."""
+    """Counts pieces of texts under one unigram vocabulary, with or without byte fallback."""
 
-    def __init__(self, pieces: dict[str, float]):
+    def __init__(self, pieces: dict[str, float], byte_fallback: bool = False):
+        self.byte_fallback = byte_fallback
         self.found = ahocorasick.Automaton()
         for piece, score in pieces.items():
             self.found.add_word(piece, (len(piece), score))
@@ -51,7 +54,8 @@ class Counter:
     def count(self, text: str | None) -> int:
         """Number of pieces in a whole text; null and empty texts have none.
 
-        Neighbouring unknown letters are one unknown piece, also across words.
+        Without byte fallback, neighbouring unknown letters are one unknown piece, also
+        across words.
         """
         if not text:
             return 0
@@ -81,7 +85,10 @@ class Counter:
         return parts + [spaces] if spaces else parts
 
     def segment(self, text: str) -> tuple[int, bool, bool]:
-        """Pieces of the best segmentation, and whether it begins and ends with an unknown one."""
+        """Pieces of the best segmentation, and whether it begins and ends with an unknown one.
+
+        Bytes are known pieces.
+        """
         size = len(text)
         ends: list[list[tuple[int, float]]] = [[] for _ in range(size)]
         for at, piece in self.found.iter(text):
@@ -98,7 +105,10 @@ class Counter:
             if not single[at]:
                 before = best[at]
                 if top is None or before[0] + self.unknown > top[0]:
-                    top = (before[0] + self.unknown, before[1] + (not before[3]), before[2] or at == 0, True)
+                    if self.byte_fallback:
+                        top = (before[0] + self.unknown, before[1] + len(text[at].encode("utf-8", "surrogatepass")), False, False)
+                    else:
+                        top = (before[0] + self.unknown, before[1] + (not before[3]), before[2] or at == 0, True)
             best.append(top)
         return best[-1][1:]
 
@@ -106,18 +116,18 @@ class Counter:
 COUNTERS: dict[int, Counter] = {}  # of this worker process, the newest only
 
 
-def token_counts(text, pieces: dict[str, float]):
+def token_counts(text, pieces: dict[str, float], byte_fallback: bool = True):
     """Column with the number of tokens of each text.
 
     ``pieces`` is a tokenizer's vocabulary, so its size does not grow with the data.
     """
-    key = hash(tuple(pieces.items()))
+    key = hash((byte_fallback, *pieces.items()))
 
     @F.arrow_udf("long")
     def run(texts: pa.Array) -> pa.Array:
         if key not in COUNTERS:
             COUNTERS.clear()
-            COUNTERS[key] = Counter(pieces)
+            COUNTERS[key] = Counter(pieces, byte_fallback)
         count = COUNTERS[key].count
         return pa.array([count(t.as_py()) for t in texts], pa.int64())
 

@@ -215,6 +215,17 @@ def test_token_counts_equal_the_tokenizer_library():
     assert counter.count(None) == counter.count("") == 0
 
 
+def test_letters_outside_the_vocabulary_count_by_bytes(spark):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.PIECES)
+    own = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["ሰላም", "ສະບາຍດີ", "မြန်မာ", "a 🫠🫠", "a\n\n\nb", "ሰ ላ"]
+    counted = token_counts.token_counts("text", token_counts.read_pieces(path)).alias("n")
+    got = {r.text: r.n for r in spark.createDataFrame([(t,) for t in texts], "text string").select("text", counted).collect()}
+    assert got == {t: len(own.encode(t)) for t in texts}
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "SHARD_ROWS", 100)
     rng = np.random.default_rng(4)
