@@ -289,6 +289,27 @@ def test_licenses_are_found_and_inherited(spark):
                    "c/z.py": (None, None), None: (None, None)}
 
 
+def test_licenses_are_matched_by_whole_headers_and_texts(spark):
+    """The copyright holders are made up."""
+    full = {name: text for name, text in licenses.all_templates() if len(text) > 1000}
+    header = """#!/usr/bin/env python
+# Copyright 2020 Jane Roe
+#
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+import os
+"""
+    rows = [(f"{name}/LICENSE", "Copyright (c) 2021 Jane Roe\n\n" + text) for name, text in full.items()]
+    rows += [("MIT/own.py", "x = 1\n" + "lorem " * 50 + "\nAll rights reserved."), ("MIT/gpl.py", header), ("MIT/free.py", "x = 1"),
+             ("MIT/odd.py", "# Copyright: ask the lighthouse keeper before you copy these pages\n")]
+    files = spark.createDataFrame(rows, "path string, text string")
+    got = {r.path: (r.license, r.inherited_from) for r in licenses.scan_licenses(files).collect()}
+    assert len(full) == 9 and got == {f"{name}/LICENSE": (name, None) for name in full} | {
+        "MIT/own.py": (licenses.RESERVED, None), "MIT/gpl.py": ("GPL-2.0", None), "MIT/free.py": ("MIT", "MIT"), "MIT/odd.py": (None, None)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up insults stand for toxic words."""
     rng = random.Random(6)
