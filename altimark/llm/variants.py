@@ -11,10 +11,12 @@ edit away, all words with it are skipped.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, product
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,16 +24,17 @@ from pyspark.sql import functions as F
 
 from altimark.llm.tables import stored
 
-LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 MIN_LETTERS, MIN_COUNT = 7, 2
 TIMES_MORE = 10
-GROUP_WORDS = 200
+GROUP_WORDS = 50
 TEXTS_AT_ONCE = 2000
+FILE = ["file", "short", "low", "high"]
 
 
-def letter_runs(text: str | None) -> list[str]:
-    """Runs of Latin letters; only A-Z are lower-cased."""
-    return LETTERS.findall((text or "").encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass"))
+def letter_runs(text: str | None, least: int = 1) -> list[str]:
+    """Whole runs of at least so many Latin letters; only A-Z are lower-cased."""
+    lowered = (text or "").encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+    return re.findall("[A-Za-zÀ-ÿ]{%d,}" % least, lowered)
 
 
 def count_words(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -39,9 +42,8 @@ def count_words(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for at in range(0, len(batch), TEXTS_AT_ONCE):
             found: Counter[str] = Counter()
             for text in batch.text[at : at + TEXTS_AT_ONCE]:
-                found.update(letter_runs(text))
-            kept = [(w, n) for w, n in found.items() if len(w) >= MIN_LETTERS]
-            yield pd.DataFrame(kept, columns=["word", "n"])
+                found.update(letter_runs(text, MIN_LETTERS))
+            yield pd.DataFrame(found.items(), columns=["word", "n"])
 
 
 def vocabulary(docs: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def halves(words: DataFrame) -> DataFrame:
 
 
 def small_groups(vocabulary: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
-    """Rows ``(file, short, word, n)``; any two words one edit apart share a ``file``.
+    """Rows ``(file, short, low, high, word, n)``; any two words one edit apart share a ``file``.
 
     A group has at most ``group_words`` words, unless all of them differ in a single letter.
     """
@@ -84,58 +86,83 @@ def small_groups(vocabulary: DataFrame, group_words: int = GROUP_WORDS) -> DataF
         rows = stored(halves(rows.join(large, "file", "left_semi")), "word_files")
     for other in done:
         rows = rows.unionByName(other)
-    return rows.select("file", "short", "word", "n")
+    return rows.select(*FILE, "word", "n")
+
+
+def next_rows() -> list[int]:
+    """What follows each row of the banded edit matrix, for each way the next letter can match.
+
+    Row ``d`` holds the distances of a word's first ``d`` letters to the first ``d - 1``, ``d`` and
+    ``d + 1`` of another, two standing for more than one, as digits to base three. The next
+    letter may equal the other word's letters ``d - 1``, ``d`` and ``d + 1``: one bit each.
+    """
+    found = []
+    for row, match in product(range(27), range(8)):
+        left, on, right = row // 9, row // 3 % 3, row % 3
+        first, second, third = (not match & bit for bit in (1, 2, 4))
+        left = min(left + first, on + 1)
+        on = min(on + second, right + 1, left + 1)
+        right = min(right + third, on + 1)
+        found.append(min(left, 2) * 9 + min(on, 2) * 3 + min(right, 2))
+    return found
+
+
+NEXT_ROW = next_rows()
+FIRST_ROW, FAR_ROW = 10, 26
+# By the other word's length less this one's, plus one: rows whose last distance is one.
+ONE_EDIT = [{row for row in range(27) if row // 3**(2 - i) % 3 == 1} for i in range(3)]
 
 
 def near_pairs(words: list[str]) -> Iterator[tuple[int, int]]:
     """Places of any two words of a sorted list without repeats that are one edit apart."""
-    shared = [0]
-    for a, b in zip(words, words[1:], strict=False):
-        n = 0
-        while n < len(a) and n < len(b) and a[n] == b[n]:
-            n += 1
-        shared.append(n)
+    shared = [len(os.path.commonprefix(pair)) for pair in zip(words, words[1:], strict=False)]
     for i, word in enumerate(words):
-        letters, size = word + "\0\0\0", len(word)
-        # Row d: distances of the other word's first d letters to the first d-1, d and d+1 of this one.
-        rows = [(1, 0, 1)] * (size + 3)
+        size, before, letters, after = len(word), "\0" + word + "\0\0", word + "\0\0\0", word[1:] + "\0\0\0\0"
+        rows = [FIRST_ROW] * (size + 3)
         same, j = size, i + 1
         while j < len(words):
-            other, same = words[j], min(same, shared[j])
-            depth = same
-            left, on, right = rows[depth]
-            while depth < len(other):
-                c = other[depth]
-                left = min(left + (depth == 0 or c != letters[depth - 1]), on + 1)
-                on = min(on + (c != letters[depth]), right + 1, left + 1)
-                right = min(right + (c != letters[depth + 1]), on + 1)
+            other = words[j]
+            same = depth = min(same, shared[j - 1])
+            row = rows[depth]
+            for c in other[depth:]:
+                row = NEXT_ROW[row * 8 + (c == before[depth]) + 2 * (c == letters[depth]) + 4 * (c == after[depth])]
                 depth += 1
-                if left > 1 and on > 1 and right > 1:
+                if row == FAR_ROW:
                     break
-                rows[depth] = left, on, right
+                rows[depth] = row
+            j += 1
+            if row == FAR_ROW:
+                # Words that share the beginning up to here are as far away.
+                same = depth - 1
+                while j < len(words) and shared[j - 1] >= depth:
+                    j += 1
             else:
-                if abs(size - depth) < 2 and (left, on, right)[size - depth + 1] == 1:
-                    yield i, j
                 same = depth
-                j += 1
-                continue
-            # Rows above the last are valid; words that share the failing beginning are skipped.
-            same = depth - 1
-            j += 1
-            while j < len(words) and shared[j] >= depth:
-                j += 1
+                if abs(size - depth) < 2 and row in ONE_EDIT[size - depth + 1]:
+                    yield i, j - 1
+
+
+def edit_in(a: str, b: str, low: int, high: int) -> bool:
+    """Whether the edit between two words, placed as far back as it can be, lies in the region.
+
+    Just one of the groups that hold both words has that region. A letter added between two
+    halves belongs to the first.
+    """
+    at = len(os.path.commonprefix((a, b)))
+    return low <= at < high if len(a) == len(b) else (low < at or low == 0) and at <= high
 
 
 def compare_groups(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Both directions of every near pair, from rows sorted by group and word."""
     rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
     found = []
-    for _, group in groupby(rows, key=lambda row: row[:2]):
-        _, shorts, words, counts = zip(*group, strict=True)
+    for (_, short, low, high), group in groupby(rows, key=itemgetter(0, 1, 2, 3)):
+        words, counts = zip(*[row[4:] for row in group], strict=True)
         for i, j in near_pairs(words):
+            a, b = words[i], words[j]
             # Two words of the greater length meet in the group of that length.
-            if min(len(words[i]), len(words[j])) == shorts[0]:
-                found += [(words[i], words[j], counts[j]), (words[j], words[i], counts[i])]
+            if min(len(a), len(b)) == short and edit_in(a, b, low, high):
+                found += [(a, b, counts[j]), (b, a, counts[i])]
         if len(found) > 10_000:
             yield pd.DataFrame(found, columns=["word", "near", "near_n"])
             found = []
@@ -144,8 +171,8 @@ def compare_groups(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def near_words(vocabulary: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
     """``(word, near, near_n)`` for all pairs of vocabulary words one letter inserted, deleted or replaced apart."""
-    groups = small_groups(vocabulary, group_words).repartition("file").sortWithinPartitions("file", "short", "word")
-    return groups.mapInPandas(compare_groups, "word string, near string, near_n long").distinct()
+    groups = small_groups(vocabulary, group_words).repartition("file").sortWithinPartitions(*FILE, "word")
+    return groups.mapInPandas(compare_groups, "word string, near string, near_n long")
 
 
 def roots(forms: DataFrame) -> DataFrame:
