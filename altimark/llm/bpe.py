@@ -22,6 +22,7 @@ import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 from itertools import chain, filterfalse, islice
 
 import numpy as np
@@ -37,7 +38,9 @@ from altimark.sources.store import scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
-CACHED_WORDS = 300_000
+CACHED_BYTES = 24 << 20
+ENTRY_BYTES = 200  # of a cached word besides its letters and ids
+LONG_PIECE = 300
 TEXTS_AT_ONCE = 256
 WORD_END = "</w>"
 ID_BITS = 24
@@ -71,6 +74,7 @@ class Vocabulary:
             self.ids[a] << ID_BITS | self.ids[b]: rank << ID_BITS | self.ids[a + b]
             for rank, (a, b) in enumerate(model["merges"])
         }
+        self.pair_joins = joins
         self.pairs = np.array([*sorted(joins), NO_JOIN])
         self.joins = np.array([joins.get(pair, NO_JOIN) for pair in self.pairs.tolist()])
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -103,13 +107,17 @@ class Vocabulary:
         """Token ids of each piece, four bytes each.
 
         In every piece the earliest learned pair is merged first, from the left. Pieces of
-        one length go together, as the rows of a table that loses a column with each merge.
+        one length go together, as the rows of a table that loses a column with each merge. Long ones
+        are merged by themselves.
         """
         by_length: dict[int, list[tuple[str, bytes]]] = {}
+        merged = {}
         for piece in pieces:
             raw = piece.encode("utf-8", "surrogatepass")
-            by_length.setdefault(len(raw), []).append((piece, raw))
-        merged = {}
+            if len(raw) > LONG_PIECE:
+                merged[piece] = self.merge_long(raw)
+            else:
+                by_length.setdefault(len(raw), []).append((piece, raw))
         for length, group in by_length.items():
             letters = np.frombuffer(b"".join([raw for _, raw in group]), np.uint8).reshape(-1, length)
             parts = self.inner[letters]
@@ -138,6 +146,41 @@ class Vocabulary:
         return merged
 
 
+    def merge_long(self, raw: bytes) -> bytes:
+        """Token ids of one piece: candidate pairs wait in a heap, parts are linked to their neighbours."""
+        letters = np.frombuffer(raw, np.uint8)
+        parts = self.inner[letters]
+        parts[-1] = self.final[letters[-1]]
+        first = self.join(parts[:-1], parts[1:])
+        waiting = [(join, at) for at, join in enumerate(first.tolist()) if join < NO_JOIN]
+        heapify(waiting)
+        ids, size = parts.tolist(), len(parts)
+        # A merged part stands at the place of its first letter; places inside it are skipped.
+        after, before = [*range(1, size + 1)], [*range(-1, size - 1)]
+        joins = {at: join for join, at in waiting}
+        while waiting:
+            join, at = heappop(waiting)
+            if joins.get(at) != join:
+                continue
+            gone = after[at]
+            ids[at], ids[gone] = join & ID_MASK, None
+            joins.pop(gone, None)
+            after[at] = after[gone]
+            if after[at] < size:
+                before[after[at]] = at
+            for left, right in ((at, after[at]), (before[at], at)):
+                if left < 0 or right >= size:
+                    joins.pop(left, None)
+                    continue
+                found = self.pair_joins.get(ids[left] << ID_BITS | ids[right]) if min(ids[left], ids[right]) >= 0 else None
+                if found is None:
+                    joins.pop(left, None)
+                else:
+                    joins[left] = found
+                    heappush(waiting, (found, left))
+        return np.array([i for i in ids if i is not None and i >= 0], "<i4").tobytes()
+
+
 class Lexicon:
     """Minimal acyclic transducer from words (as UTF-8 bytes) to id sequences.
 
@@ -228,21 +271,24 @@ class Lexicon:
 class KnownWords(dict):
     """Token ids of words met so far; others are looked up in the lexicon, else merged.
 
-    A full cache is set aside, and words still in use come back from there.
+    A full cache is set aside, but for very long words, and those still in use come back from there.
     """
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
         super().__init__()
         self.vocabulary, self.lexicon = vocabulary, lexicon
         self.earlier: dict[str, bytes] = {}
+        self.held = 0
 
     def learn(self, words: Iterable[str]) -> None:
         """Make all ``words`` known, merging together those that neither cache nor lexicon holds."""
-        if len(self) >= CACHED_WORDS:
-            self.earlier = dict(self)
+        if self.held >= CACHED_BYTES // 2:
+            self.earlier = {word: ids for word, ids in self.items() if len(word) <= LONG_PIECE}
             self.clear()
-        rare = {}
-        for word in set(filterfalse(self.__contains__, words)):
+            self.held = 0
+        rare, unseen = {}, set(filterfalse(self.__contains__, words))
+        self.held += sum(map(len, unseen)) * 4 + len(unseen) * ENTRY_BYTES
+        for word in unseen:
             ids = self.earlier.get(word)
             if ids is None and self.lexicon:
                 ids = self.lexicon.find(word)
@@ -332,47 +378,27 @@ class Tokenizer:
         known.learn([row.word for row in frequent])
         self.lexicon = ship(spark, Lexicon.compile({row.word: known[row.word] for row in frequent}))
 
-    def encode(self, text):
-        """Column of token ids (``array<int>``) for a text column; null counts as empty."""
-        name, vocabulary = self.lexicon, self.vocabulary
-
-        @F.arrow_udf("array<int>")
-        def run(texts: pa.Array) -> pa.Array:
-            encoder = worker_encoder(name, vocabulary)
-            ids = list(encoder.encode(t.as_py() for t in texts))
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            return pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else np.array([], np.int32))
-
-        # Otherwise the optimizer would encode once for each use of the ids.
-        return run.asNondeterministic()(text)
-
     def encode_and_decode(self, text):
-        """Column of ``(token_ids, decoded)`` for a text column, by one Python process per task."""
-        name, vocabulary = self.lexicon, self.vocabulary
-
-        @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
-        def run(texts: pa.Array) -> pa.Array:
-            encoder = worker_encoder(name, vocabulary)
-            ids = list(encoder.encode(t.as_py() for t in texts))
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            decoded = pa.array((encoder.decode(i.tolist()) for i in ids), pa.string(), size=len(ids))
-            lists = pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else np.array([], np.int32))
-            return pa.StructArray.from_arrays([lists, decoded], ["token_ids", "decoded"])
+        """Column of ``(token_ids, decoded)`` for a text column; null counts as empty.
 
-        return run.asNondeterministic()(text)
-
-    def decode(self, ids):
-        """Column of decoded texts for a column of token ids."""
+        Some texts at a time are encoded, decoded and sent on, so a worker never holds the
+        results of a whole batch.
+        """
         name, vocabulary = self.lexicon, self.vocabulary
 
-        @F.arrow_udf("string")
-        def run(lists: pa.Array) -> pa.Array:
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = worker_encoder(name, vocabulary)
-            values = lists.values.to_numpy()
-            spans = zip(lists.offsets.to_numpy(), lists.offsets.to_numpy()[1:], strict=False)
-            return pa.array([encoder.decode(values[a:b].tolist()) for a, b in spans], pa.string())
-
-        return run(ids)
+            for texts in batches:
+                for at in range(0, max(1, len(texts)), TEXTS_AT_ONCE):
+                    ids = list(encoder.encode(t.as_py() for t in texts[at : at + TEXTS_AT_ONCE]))
+                    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    decoded = pa.array((encoder.decode(i.tolist()) for i in ids), pa.string(), size=len(ids))
+                    lists = pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else np.array([], np.int32))
+                    yield pa.StructArray.from_arrays([lists, decoded], ["token_ids", "decoded"])
+
+        udf = F.arrow_udf(run, "struct<token_ids: array<int>, decoded: string>")
+        # Otherwise the optimizer would encode once for each use of the ids.
+        return udf.asNondeterministic()(text)
 
 
 def ship(spark: SparkSession, data: bytes) -> str:

@@ -153,37 +153,41 @@ def deal_blocks(plan: DataFrame, levels: int) -> DataFrame:
     return dealt.select(F.col("source").alias("s"), F.col("block").alias("b"), F.col("dealt.node").alias("shards"))
 
 
-def mix_sources(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """Add a ``mix`` struct to every document: ``size``, ``source_size``, ``target`` and ``shards``.
-
-    ``shards`` has one entry for each copy that the mix takes, naming its output shard;
-    it is empty where the mix leaves the document out. Null or empty texts have size 0
-    and follow their source's passes. Repeated rows are taken alike. A column already
-    named ``mix`` is replaced. The order depends on ids and sizes alone, so reruns agree.
-    """
+def mixed_rows(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """``(row, mix)`` for every document: all its columns in one, so that no name can clash, and the mix."""
     size = word_count(F.col("text"))
-    ticket = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "_size"), 1)
-    keyed = docs.withColumn("_size", size).withColumn("_ticket", ticket)
-    narrow = stored(keyed.select("source", F.col("_size").alias("size"), F.col("_ticket").alias("ticket")), "document_sizes")
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "size"), 1)
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", "source", size.alias("size")).withColumn("ticket", ticket)
+    narrow = stored(keyed.select("source", "size", "ticket"), "document_sizes")
     words = narrow.agg(F.sum("size")).first()[0] or 0
     levels = math.ceil(math.log2(max(1, words / shard_words)))
     plan = mix_plan(narrow, min(max(levels, SUM_BITS[0]), SUM_BITS[1]))
     plan = stored(plan.withColumn("bits", block_bits(levels, shard_words)), "mix_plan")
-    return with_plan(keyed, plan, stored(deal_blocks(plan, levels), "dealt_blocks")).drop("_size", "_ticket")
+    return with_plan(keyed, plan, stored(deal_blocks(plan, levels), "dealt_blocks"))
 
 
 def with_plan(keyed: DataFrame, plan: DataFrame, dealt: DataFrame) -> DataFrame:
-    ours = F.broadcast(plan.select(F.struct("*").alias("_p")))
-    dealt = dealt.select(F.struct("*").alias("_d"))
-    same = F.col("source").eqNullSafe(F.col("_d.s")) & (block_of(F.col("_ticket"), F.col("_p.bits")) == F.col("_d.b"))
-    more = F.exists("_p.cuts", lambda c: (F.col("_ticket") > c.after) & (F.col("_ticket") <= c.upto)
-                    & (F.col("_size") <= c.largest) & (F.col("_size") > 0))
-    copies = F.col("_p.passes") + F.when(more, 1).otherwise(0)
-    shards = F.slice(F.coalesce("_d.shards", F.array().cast("array<int>")), F.lit(1), copies)
-    planned = keyed.join(ours, F.col("source").eqNullSafe(F.col("_p.source"))).join(dealt, same, "left")
-    return planned.withColumn("mix", F.struct(
-        F.col("_size").alias("size"), "_p.source_size", "_p.target", shards.alias("shards")
-    )).drop("_p", "_d")
+    ours = F.broadcast(plan.select(F.struct("*").alias("plan")))
+    dealt = dealt.select(F.struct("*").alias("dealt"))
+    same = F.col("source").eqNullSafe(F.col("dealt.s")) & (block_of(F.col("ticket"), F.col("plan.bits")) == F.col("dealt.b"))
+    more = F.exists("plan.cuts", lambda c: (F.col("ticket") > c.after) & (F.col("ticket") <= c.upto)
+                    & (F.col("size") <= c.largest) & (F.col("size") > 0))
+    copies = F.col("plan.passes") + F.when(more, 1).otherwise(0)
+    shards = F.slice(F.coalesce("dealt.shards", F.array().cast("array<int>")), F.lit(1), copies)
+    planned = keyed.join(ours, F.col("source").eqNullSafe(F.col("plan.source"))).join(dealt, same, "left")
+    return planned.select("row", F.struct("size", "plan.source_size", "plan.target", shards.alias("shards")).alias("mix"))
+
+
+def mix_sources(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """Add a ``mix`` struct to every document: ``size``, ``source_size``, ``target`` and ``shards``.
+
+    ``shards`` has one entry for each copy that the mix takes, naming its output shard;
+    it is empty where the mix leaves the document out. Null or empty texts have size 0
+    and follow their source's passes. Repeated rows are taken alike. A column already
+    named ``mix`` is replaced. The order depends on ids and sizes alone, so reruns agree.
+    """
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c != "mix"]
+    return mixed_rows(docs, shard_words).select(*others, "mix")
 
 
 def mix_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,7 +200,7 @@ def mix_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: every copy taken, shard by shard, each shard in random order."""
-    copies = mix_sources(docs).select(*docs.columns, F.posexplode("mix.shards").alias("_copy", "_shard"))
-    shuffled = F.xxhash64(F.lit("order"), "doc_id", "_copy")
-    return copies.repartition("_shard").sortWithinPartitions("_shard", shuffled).select(*docs.columns)
+    """The mix itself: every copy taken, shard by shard, each shard in random order; columns unchanged."""
+    copies = mixed_rows(docs).select("row", F.posexplode("mix.shards").alias("copy", "shard"))
+    shuffled = F.xxhash64(F.lit("order"), "row.doc_id", "copy")
+    return copies.repartition("shard").sortWithinPartitions("shard", shuffled).select("row.*")

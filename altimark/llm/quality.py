@@ -157,13 +157,14 @@ def judge_quality(docs: DataFrame, text_col: str = "text", bands=BANDS, chunk: i
     Null and empty texts have no words, so they fail the base rules. A column
     already named ``quality`` is replaced; all others and repeated rows stay.
     """
-    m = F.col("_m")
+    m = F.col("m")
     base_failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED_SHARE * m.n_words)
     kept = ~base_failed & m.in_band & ((m.n_chunks == 0) | (2 * m.n_odd_chunks < m.n_chunks))
-    return (
-        docs.withColumn("_m", text_measures(F.col(text_col), bands, chunk))
-        .withColumn("quality", F.struct("_m.*", base_failed.alias("base_failed"), kept.alias("kept")))
-        .drop("_m")
+    # The row in one column, so no name of its own can clash.
+    measured = docs.select(F.struct("*").alias("row"), text_measures(F.col(text_col), bands, chunk).alias("m"))
+    return measured.select(
+        *[F.col("row")[c].alias(c) for c in docs.columns if c != "quality"],
+        F.struct("m.*", base_failed.alias("base_failed"), kept.alias("kept")).alias("quality"),
     )
 
 
@@ -175,4 +176,4 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drop_rejected(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with their columns unchanged."""
-    return judge_quality(docs.withColumn("_text", F.col("text")), "_text").where("quality.kept").select(*docs.columns)
+    return judge_quality(docs.select(F.struct("*").alias("row"), "text")).where("quality.kept").select("row.*")

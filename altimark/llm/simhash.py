@@ -202,7 +202,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Repeated rows of that document are dropped as well. A component whose rows all lack
     an id keeps one of them.
     """
-    marked = stored(docs.withColumn("_fp", fingerprints(F.col("text"))), "fingerprinted_documents")
-    kept = components_of(marked.select(F.col("doc_id").alias("id"), F.col("_fp").alias("fp"))).where("chosen")
-    same = (F.col("_fp") == F.col("fp")) & F.col("doc_id").eqNullSafe(F.col("first"))
-    return marked.join(kept.select("fp", "first"), same, "left_semi").dropDuplicates(["_fp"]).drop("_fp")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), fingerprints(F.col("text")).alias("fp"))
+    marked = stored(rows, "fingerprinted_documents")
+    kept = components_of(marked.select("id", "fp")).where("chosen").select(F.col("fp").alias("kept"), "first")
+    same = (F.col("fp") == F.col("kept")) & F.col("id").eqNullSafe(F.col("first"))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["fp"]).select("row.*")
