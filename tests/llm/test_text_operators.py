@@ -168,6 +168,31 @@ def test_targets_stop_at_three_times_the_source(spark):
     assert got == {"a": 30, "b": pytest.approx(1980 * 2 / 3), "c": pytest.approx(1980 / 3), None: 0}
 
 
+def test_filters_keep_all_columns(spark, data_dir):
+    """Columns named like the operators' own stay as they are, whatever they hold."""
+    names = ["quality", "_text", "_m", "m", "row", "first", "fp", "_fp", "id", "kept", "mix", "_size", "size", "ticket", "plan", "score", "copy", "shard"]
+    texts = [r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("text").collect()]
+    rows = [(i, t, "a", "en", *[f"{n}{i}" for n in names]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, f"{DOC}, " + ", ".join(f"{n} string" for n in names))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    for stage in (quality.drop_rejected, lambda d: toxicity.drop_toxic(d, labels), simhash.drop_near_duplicates, mixing.mixed_documents):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        found = {tuple(r) for r in kept.collect()}
+        assert found and found <= set(rows)
+
+
+def test_long_words_are_merged_like_short_ones():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
+    library, rng = Tokenizer.from_file(path), random.Random(2)
+    with open(path, encoding="utf-8") as file:
+        encoder = bpe.Encoder(bpe.Vocabulary(file.read()))
+    words = ["".join(rng.choice(letters) for _ in range(n)) for n in (301, 999, 40_000) for letters in ("a", "ab", "etaoinshr", "aé漢")]
+    assert [ids.tolist() for ids in encoder.encode(words)] == [library.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_encoding_equals_the_tokenizer_library(spark, docs):
     from tokenizers import Tokenizer
 
