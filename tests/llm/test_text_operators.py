@@ -174,7 +174,7 @@ def test_filters_keep_all_columns(spark, data_dir):
     texts = [r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("text").collect()]
     rows = [(i, t, "a", "en", *[f"{n}{i}" for n in names]) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, f"{DOC}, " + ", ".join(f"{n} string" for n in names))
-    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    labels = spark.createDataFrame([(i, int(i % 20 == 0)) for i in range(200)], "doc_id long, toxic int")
     for stage in (quality.drop_rejected, lambda d: toxicity.drop_toxic(d, labels), simhash.drop_near_duplicates, mixing.mixed_documents):
         kept = stage(docs)
         assert kept.columns == docs.columns
