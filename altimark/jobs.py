@@ -284,10 +284,8 @@ def load_run_report(spark, source_dir):
 
 
 def outlier_report(spark, source_dir):
-    w = _wh(spark, source_dir)
-    return reports.outlier_report(
-        reports.rejected_rows(w.table("reconciled", "performances"), w.table("reconciled", "events"), dims_of(w))
-    )
+    scored = _wh(spark, source_dir).table("work", "scored_performances")
+    return reports.outlier_report(scored.where(~F.col("is_plausible")))
 
 
 def fact_summary(spark, source_dir):
@@ -295,7 +293,7 @@ def fact_summary(spark, source_dir):
 
 
 def grain_duplicates(spark, source_dir):
-    return reports.grain_duplicates(reconcile.keyed_rows(run_report.linked_lines(_wh(spark, source_dir))))
+    return reports.grain_duplicates(reconcile.keyed_rows(_wh(spark, source_dir).table("work", "linked_lines")))
 
 
 def athlete_spelling_loss(spark, source_dir):
@@ -313,8 +311,8 @@ def score_results(spark, source_dir):
 
 
 def fuzzy_weather_match(spark, source_dir):
-    w = _wh(spark, source_dir)
-    return reports.fuzzy_weather_match(w.table("work", "weather_match_keys"), w.table("reconciled", "weather_conditions"))
+    """The weather row that the load chose for each venue city and month."""
+    return _wh(spark, source_dir).table("work", "weather_matches")
 
 
 def missing_weather_cities(spark, source_dir):

@@ -57,16 +57,18 @@ def event_rules(events: DataFrame, bounds: DataFrame | None = None, coefficients
     return b.join(c, "event_key")
 
 
+def without_half_marathons(performances: DataFrame, events: DataFrame) -> DataFrame:
+    half = events.where(F.col("event_name").ilike("%half marathon%")).select("event_key")
+    return performances.where(F.col("result_value").isNotNull()).join(half, "event_key", "left_anti")
+
+
 def star_rows(performances: DataFrame, events: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Performances joined to the five dimensions (venue inner, the others left).
 
-    Half-marathon events and rows without a mark are removed first, and rows
-    without an athlete or event key after the joins.
+    Half-marathon events and rows without a mark are removed first.
     """
-    half = events.where(F.col("event_name").ilike("%half marathon%")).select("event_key")
-    perf = performances.where(F.col("result_value").isNotNull()).join(half, "event_key", "left_anti")
-    star = (
-        perf.join(dims["dim_venue"].select("venue_key", F.col("venue_name").alias("venue_label"), "altitude"),
+    return (
+        without_half_marathons(performances, events).join(dims["dim_venue"].select("venue_key", F.col("venue_name").alias("venue_label"), "altitude"),
                   "venue_key", "inner")
         .join(dims["dim_athlete"].select("athlete_key", "gender"), "athlete_key", "left")
         .join(dims["dim_event"].select("event_key", "event_name", "event_group", "measurement_unit"),
@@ -75,7 +77,6 @@ def star_rows(performances: DataFrame, events: DataFrame, dims: dict[str, DataFr
         .join(dims["dim_date"].select("date_key", F.col("full_date").alias("competition_date")),
               "competition_date", "left")
     )
-    return star
 
 
 def with_rules(star: DataFrame, rules: DataFrame) -> DataFrame:
@@ -116,26 +117,25 @@ def measured(df: DataFrame) -> DataFrame:
 
 
 def scored_star(performances: DataFrame, events: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Star rows with athlete and event keys, rules and plausibility verdict (before the filter)."""
-    star = star_rows(performances, events, dims).where(
-        F.col("athlete_key").isNotNull() & F.col("event_key").isNotNull()
-    )
+    """Star rows with rules and plausibility verdict (before the filter)."""
     # One row per event: stored so the star plan reads it instead of re-deriving the rule match.
-    return with_rules(star, event_rules(dims["dim_event"]).checkpoint())
+    return with_rules(star_rows(performances, events, dims), event_rules(dims["dim_event"]).checkpoint())
 
 
-def build_fact(performances: DataFrame, events: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows: plausible, fully keyed performances with their measures, numbered by line."""
-    kept = scored_star(performances, events, dims).where(F.col("is_plausible"))
-    facts = measured(kept).where(
+def fact_rows(scored: DataFrame) -> DataFrame:
+    """Plausible, fully keyed rows of a scored star with their measures, still without an id of their own."""
+    return measured(scored.where(F.col("is_plausible"))).where(
         F.col("athlete_key").isNotNull() & F.col("event_key").isNotNull()
         & F.col("venue_key").isNotNull() & F.col("date_key").isNotNull()
     ).select(
-        "line_no", "athlete_key", "event_key", "venue_key", "date_key", "weather_key", "gender",
+        "line_no", "performance_key", "athlete_key", "event_key", "venue_key", "date_key", "weather_key", "gender",
         "result_value", F.col("position_finish").alias("rank_position"), "wind_reading",
         "performance_score", "altitude_adjusted_result", "temperature_impact_factor",
         F.col("wind_reading").isNotNull().alias("has_wind_data"),
         F.lit(8).alias("data_quality_score"), "data_source", F.lit(1).alias("load_batch_id"),
     )
-    # Numbering reads its input twice; the star join should run once.
-    return assign_keys(facts.checkpoint(), "performance_id", ["line_no"]).select(*FACT_COLUMNS, "line_no")
+
+
+def build_fact(scored: DataFrame) -> DataFrame:
+    """The fact table from a stored scored star (see ``scored_star``), numbered by line."""
+    return assign_keys(fact_rows(scored), "performance_id", ["line_no"]).select(*FACT_COLUMNS, "line_no")

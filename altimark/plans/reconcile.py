@@ -48,8 +48,9 @@ EVENT_COLUMNS = [
     "distance_meters", "measurement_unit", "gender", "is_outdoor_event", "world_record",
 ]
 VENUE_COLUMNS = [
-    "venue_key", "venue_name", "venue_name_clean", "city_name", "country_code", "latitude",
-    "longitude", "altitude", "altitude_category", "climate_zone", "data_quality_score",
+    "venue_key", "venue_name", "venue_name_clean", "city_name", "country_name", "country_code", "latitude",
+    "longitude", "altitude", "altitude_category", "continent", "climate_zone", "population",
+    "data_quality_score", "geographic_source",
 ]
 WEATHER_COLUMNS = [
     "weather_key", "venue_name", "month_name", "temperature", "temperature_category",
@@ -71,14 +72,17 @@ def athlete_candidates(clean: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_athletes(clean: DataFrame) -> DataFrame:
-    """One athlete per matching key; the survivor has the lowest nationality, then name, then gender."""
-    cands = athlete_candidates(clean)
-    survivors = keep_first(
-        cands, ["athlete_name_clean"],
+def athlete_survivors(candidates: DataFrame) -> DataFrame:
+    """The candidate of each matching key with the lowest nationality, then name, then gender."""
+    return keep_first(
+        candidates, ["athlete_name_clean"],
         [*nulls_last("nationality"), *nulls_last("athlete_name"), *nulls_last("gender"), "data_source"],
     )
-    athletes = survivors.select(
+
+
+def describe_athletes(survivors: DataFrame) -> DataFrame:
+    """Athletes with standardised attributes, without a key."""
+    return survivors.select(
         title_case(strip("athlete_name")).alias("athlete_name"),
         "athlete_name_clean",
         F.lit(None).cast("string").alias("nationality"),
@@ -90,6 +94,11 @@ def reconcile_athletes(clean: DataFrame) -> DataFrame:
         F.lit(8).alias("data_quality_score"),
         F.col("data_source").alias("source_system"),
     )
+
+
+def reconcile_athletes(clean: DataFrame) -> DataFrame:
+    """One athlete per matching key, with the attributes of its surviving spelling."""
+    athletes = describe_athletes(athlete_survivors(athlete_candidates(clean)))
     return assign_keys(athletes, "athlete_key", ["athlete_name_clean"]).select(*ATHLETE_COLUMNS)
 
 
@@ -171,13 +180,17 @@ def reconcile_venues(clean: DataFrame, cities: DataFrame) -> DataFrame:
         "venue_name",
         title_case(strip("venue_name")).alias("venue_name_clean"),
         title_case(F.coalesce(F.col("geo_city_name"), F.col("city_standardized"))).alias("city_name"),
+        F.upper(F.coalesce(F.col("geo_country_name"), F.col("country_extracted"))).alias("country_name"),
         F.col("country_extracted").alias("country_code"),
         lat.cast("decimal(9,6)").alias("latitude"),
         F.col("geo_longitude").cast("decimal(9,6)").alias("longitude"),
         F.round(alt).try_cast("int").alias("altitude"),
         F.col("geo_altitude_category").alias("altitude_category"),
+        F.lit(None).cast("string").alias("continent"),
         climate_zone(lat).alias("climate_zone"),
+        F.lit(None).cast("int").alias("population"),
         F.when(lat.isNotNull() & alt.isNotNull(), 9).when(lat.isNotNull(), 7).otherwise(5).alias("data_quality_score"),
+        F.lit("Comprehensive_Venue_Analysis").alias("geographic_source"),
         F.col("city_extracted"),
     )
     return assign_keys(out, "venue_key", ["venue_name"]).select(*VENUE_COLUMNS, "city_extracted")
@@ -260,10 +273,15 @@ def candidate_lines(clean: DataFrame) -> DataFrame:
 
 
 def venue_lookup(venues: DataFrame) -> DataFrame:
-    """Venue key and city by title-cased venue name (the first venue of each name)."""
+    """Venue key and city by title-cased venue name (the first venue of each name).
+
+    First is the one that a full load numbers first (see ``assign_keys``), also where keys were
+    given out in the order of arrival.
+    """
+    order = [F.xxhash64("venue_name"), "venue_name"]
     return keep_first(
-        venues.select("venue_name_clean", "venue_key", "city_name"), ["venue_name_clean"], ["venue_key"]
-    ).withColumnRenamed("venue_name_clean", "_venue")
+        venues.select("venue_name_clean", "venue_key", "city_name", "venue_name"), ["venue_name_clean"], order
+    ).drop("venue_name").withColumnRenamed("venue_name_clean", "_venue")
 
 
 def performance_candidates(clean: DataFrame, athletes: DataFrame, events: DataFrame, venues: DataFrame) -> DataFrame:
@@ -294,31 +312,17 @@ def weather_match_keys(clean: DataFrame, venues: DataFrame) -> DataFrame:
     the distinct (venue, month) pairs of the candidate lines: the line table is
     scanned and reduced on the map side, never joined.
     """
-    pairs = candidate_lines(clean).select("venue_name", "month_name").distinct()
-    return (
-        pairs.withColumn("_venue", title_case(strip("venue_name")))
-        .join(venue_lookup(venues), "_venue", "left")
-        .select(city_match_key("city_name").alias("city_key"), "month_name")
-        .distinct()
-    )
-
+    return venue_match_keys(candidate_lines(clean).select("venue_name", "month_name").distinct(), venues).select(
+        "city_key", "month_name"
+    ).distinct()
 
-def weather_tiers(clean: DataFrame, venues: DataFrame, matches: DataFrame) -> DataFrame:
-    """Candidate lines per (city_key, month_name) with the weather tier that pair matched.
 
-    Counted on distinct (venue, month) pairs, like ``weather_match_keys``: the
-    tier of a line depends only on its venue and month, so rates of the weather
-    steps need no line-level lookup. Columns: city_key, month_name,
-    weather_tier (NULL when unmatched) and lines.
-    """
-    pairs = candidate_lines(clean).groupBy("venue_name", "month_name").agg(F.count(F.lit(1)).alias("lines"))
-    keyed = (
+def venue_match_keys(pairs: DataFrame, venues: DataFrame) -> DataFrame:
+    """Add the looked-up ``venue_key`` and the ``city_key`` of its city to distinct (venue_name, month_name) pairs."""
+    return (
         pairs.withColumn("_venue", title_case(strip("venue_name")))
         .join(venue_lookup(venues), "_venue", "left")
-        .select(city_match_key("city_name").alias("city_key"), "month_name", "lines")
-    )
-    return keyed.join(
-        matches.select("city_key", "month_name", F.col("tier").alias("weather_tier")), ["city_key", "month_name"], "left"
+        .select(*pairs.columns, "venue_key", city_match_key("city_name").alias("city_key"))
     )
 
 
@@ -326,24 +330,15 @@ def weather_keys(weather: DataFrame) -> DataFrame:
     return weather.select("weather_key", city_match_key("venue_name").alias("city_key"), "month_name")
 
 
-def match_weather(candidates: DataFrame | None, weather: DataFrame, threshold: float = FUZZY_THRESHOLD,
-                  keys: DataFrame | None = None) -> DataFrame:
-    """Weather key per distinct (city_key, month_name) of the candidates.
+def match_weather(keys: DataFrame, weather: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
+    """Weather key for each of the stored distinct (city_key, month_name) pairs.
 
     Equal keys take the highest weather key among the city's rows for that
     month; the rest go to the similarity tier (containment or character-set
     Jaccard, ties to the lowest key). Returns city_key, month_name,
-    weather_key, score and tier ('exact' or 'fuzzy'). ``keys`` holds the
-    distinct pairs when they are already known (a load stores the result of
-    ``weather_match_keys``); ``candidates`` is then not read.
+    weather_key, score and tier ('exact' or 'fuzzy').
     """
     wk = weather_keys(weather)
-    # The distinct keys and their matches are small; storing them (checkpoint) keeps the
-    # similarity tiers from re-planning the whole candidate table once per tier. Keys
-    # given by the caller are stored already, and the caller stores the matches.
-    given = keys is not None
-    if not given:
-        keys = candidates.select("city_key", "month_name").distinct().checkpoint()
     exact = keys.join(
         wk.groupBy("city_key", "month_name").agg(F.max("weather_key").alias("weather_key")),
         ["city_key", "month_name"],
@@ -353,21 +348,16 @@ def match_weather(candidates: DataFrame | None, weather: DataFrame, threshold: f
         misses, wk, key="city_key", block=["month_name"], target_id="weather_key",
         threshold=threshold, include_exact=False,
     )
-    matched = exact.unionByName(fuzzy.select("city_key", "month_name", "weather_key", "score", "tier"))
-    return matched if given else matched.checkpoint()
+    return exact.unionByName(fuzzy.select("city_key", "month_name", "weather_key", "score", "tier"))
 
 
 def linked_performances(clean: DataFrame, athletes: DataFrame, events: DataFrame, venues: DataFrame,
-                        weather: DataFrame, threshold: float = FUZZY_THRESHOLD,
-                        matches: DataFrame | None = None) -> DataFrame:
+                        matches: DataFrame) -> DataFrame:
     """Candidates with all keys, before the missing-key filter and grain deduplication.
 
-    ``matches`` is the stored result of ``match_weather`` when a load kept it;
-    otherwise it is computed from the candidates.
+    ``matches`` is the stored result of ``match_weather``.
     """
     cands = performance_candidates(clean, athletes, events, venues)
-    if matches is None:
-        matches = match_weather(cands, weather, threshold)
     return cands.join(matches.select("city_key", "month_name", "weather_key", F.col("tier").alias("weather_tier")),
                       ["city_key", "month_name"], "left")
 
@@ -387,12 +377,9 @@ def keyed_rows(linked: DataFrame, default_venue_key: int = DEFAULT_VENUE_KEY) ->
 GRAIN = ["athlete_key", "event_key", "venue_key", "weather_key", "competition_date"]
 
 
-def reconcile_performances(clean: DataFrame, athletes: DataFrame, events: DataFrame, venues: DataFrame,
-                           weather: DataFrame, threshold: float = FUZZY_THRESHOLD,
-                           matches: DataFrame | None = None) -> DataFrame:
-    """One performance per fact grain, the earliest line surviving; keeps ``line_no`` for lineage."""
-    rows = keyed_rows(linked_performances(clean, athletes, events, venues, weather, threshold, matches))
-    rows = rows.select(
+def performance_rows(keyed: DataFrame) -> DataFrame:
+    """Keyed lines with the columns and types of performances."""
+    return keyed.select(
         *GRAIN, "line_no",
         F.col("result_numeric").cast("decimal(10,3)").alias("result_value"),
         F.col("wind_reading").try_cast("decimal(4,2)").alias("wind_reading"),
@@ -400,5 +387,12 @@ def reconcile_performances(clean: DataFrame, athletes: DataFrame, events: DataFr
         "data_source",
         F.lit(8).alias("data_quality_score"),
     )
-    survivors = keep_first(rows, GRAIN, ["line_no"])
+
+
+def reconcile_performances(linked: DataFrame) -> DataFrame:
+    """One performance per fact grain, the earliest line surviving; keeps ``line_no`` for lineage.
+
+    ``linked`` is the stored result of ``linked_performances``: numbering reads it twice.
+    """
+    survivors = keep_first(performance_rows(keyed_rows(linked)), GRAIN, ["line_no"])
     return assign_keys(survivors, "performance_key", ["line_no"]).select(*PERFORMANCE_COLUMNS, "line_no")

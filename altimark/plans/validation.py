@@ -149,8 +149,8 @@ STRING_LENGTHS = {
                  "nationality_code": 3, "gender": 1, "birth_decade": 10, "specialization": 30, "source_system": 50},
     "events": {"event_name": 50, "event_name_standardized": 50, "event_category": 20, "event_group": 30,
                "measurement_unit": 20, "gender": 10},
-    "venues": {"venue_name": 100, "venue_name_clean": 100, "city_name": 50, "country_code": 20,
-               "altitude_category": 20, "climate_zone": 30},
+    "venues": {"venue_name": 100, "venue_name_clean": 100, "city_name": 50, "country_name": 50, "country_code": 20,
+               "altitude_category": 20, "continent": 30, "climate_zone": 30, "geographic_source": 50},
     "weather_conditions": {"venue_name": 100, "month_name": 20, "temperature_category": 20,
                            "season_category": 20, "weather_source": 50},
     "performances": {"position_finish": 50, "data_source": 50},

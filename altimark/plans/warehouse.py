@@ -101,11 +101,14 @@ def build_into(wh: Warehouse, src: dict[str, DataFrame], staged: dict[str, DataF
     # Weather match per distinct (city key, month); the pairs and their matches are kept with
     # the load, so the diagnostics need not re-link every line.
     match_keys = wh.write(reconcile.weather_match_keys(clean_results, venues), "work", "weather_match_keys")
-    matches = wh.write(reconcile.match_weather(None, weather, keys=match_keys), "work", "weather_matches")
-    performances = wh.write(
-        reconcile.reconcile_performances(clean_results, athletes, events, venues, weather, matches=matches),
-        "reconciled", "performances", sort_within=["event_key", "competition_date"],
+    matches = wh.write(reconcile.match_weather(match_keys, weather), "work", "weather_matches")
+    # Lines with their keys, and below the scored star: each join runs once, and all later counts read its result.
+    linked = wh.write(
+        reconcile.linked_performances(clean_results, athletes, events, venues, matches),
+        "work", "linked_lines",
     )
+    performances = wh.write(reconcile.reconcile_performances(linked), "reconciled", "performances",
+                            sort_within=["event_key", "competition_date"])
     dims = _together({
         "dim_date": lambda: wh.write(dimensions.dim_date(performances), "dwh", "dim_date"),
         "dim_venue": lambda: wh.write(dimensions.dim_venue(venues), "dwh", "dim_venue"),
@@ -113,8 +116,8 @@ def build_into(wh: Warehouse, src: dict[str, DataFrame], staged: dict[str, DataF
         "dim_athlete": lambda: wh.write(dimensions.dim_athlete(athletes), "dwh", "dim_athlete"),
         "dim_weather": lambda: wh.write(dimensions.dim_weather(weather), "dwh", "dim_weather"),
     })
-    wh.write(fact.build_fact(performances, events, dims), "dwh", "fact_performance",
-             sort_within=["event_key", "date_key"])
+    scored = wh.write(fact.scored_star(performances, events, dims), "work", "scored_performances")
+    wh.write(fact.build_fact(scored), "dwh", "fact_performance", sort_within=["event_key", "date_key"])
     return wh
 
 

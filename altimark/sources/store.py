@@ -33,10 +33,12 @@ MARKER_SCHEMA = "run string, source string, finished_ms long, code string, state
 
 
 def _code_version() -> str:
-    """Digest of this package's source: a load written by other code is never reused."""
+    """Digest of the warehouse's source: a load written by other code is never reused."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     digest = hashlib.sha1()
     for folder, _, files in sorted(os.walk(root)):
+        if os.path.basename(folder) == "llm":  # no part of the warehouse
+            continue
         for name in sorted(f for f in files if f.endswith(".py")):
             with open(os.path.join(folder, name), "rb") as fh:
                 digest.update(name.encode() + fh.read())

@@ -161,8 +161,7 @@ def test_weather_match_rates_equal_line_level_counts(spark, source):
     w = warehouse.open_warehouse(spark, source)
     linked = reconcile.linked_performances(
         w.table("staging", "clean_results"), w.table("reconciled", "athletes"), w.table("reconciled", "events"),
-        w.table("reconciled", "venues"), w.table("reconciled", "weather_conditions"),
-        matches=w.table("work", "weather_matches"),
+        w.table("reconciled", "venues"), w.table("work", "weather_matches"),
     )
     tier = F.col("weather_tier")
     want = linked.agg(
@@ -199,3 +198,42 @@ def test_load_report_fits_the_stored_tables(spark, source):
         r.step: (r.matched, r.total) for r in jobs.match_rates(spark, source).collect()}
     for r in rows.values():
         assert r.pct is None if r.total == 0 else abs(float(r.pct) - 100 * r.kept / r.total) <= 0.0501
+
+
+def test_attrition_steps_follow_the_load(spark, source):
+    # Each step counted anew from the stored tables.
+    w = warehouse.open_warehouse(spark, source)
+    steps = {r.step: r for r in jobs.attrition_report(spark, source).collect()}
+    assert list(steps) == ["required_fields", "result_range", "athlete_dedup", "multi_events", "missing_keys", "grain_dedup",
+                           "half_marathon", "venue_altitude", "plausibility", "fact_keys"]
+    events = w.table("reconciled", "events")
+    half = w.table("reconciled", "performances").join(events.where(~F.lower("event_name").contains("half marathon")), "event_key")
+    placed = half.join(w.table("dwh", "dim_venue"), "venue_key", "left_semi")
+    assert (steps["venue_altitude"].before, steps["venue_altitude"].after) == (half.count(), placed.count())
+    rejected = jobs.outlier_report(spark, source).agg(F.sum("outlier_count")).first()[0] or 0
+    assert steps["plausibility"].removed >= rejected
+    assert steps["plausibility"].removed == w.table("work", "scored_performances").where("not is_plausible").count()
+
+
+def test_weather_matches_are_those_of_the_load(spark, source):
+    w = warehouse.open_warehouse(spark, source)
+    matches = {(r.city_key, r.month_name): r for r in jobs.fuzzy_weather_match(spark, source).collect()}
+    used = {(r.city_key, r.month_name, r.weather_key) for r in w.table("work", "linked_lines").where("weather_key is not null").collect()}
+    assert used == {(*k, r.weather_key) for k, r in matches.items()}
+    same = w.table("reconciled", "weather_conditions").withColumn("k", F.translate(F.upper("venue_name"), " -.", ""))
+    highest = {(r.k, r.month_name): r.top for r in same.groupBy("k", "month_name").agg(F.max("weather_key").alias("top")).collect()}
+    for key, r in matches.items():
+        assert (r.tier == "exact") == (r.score == 100) == (key in highest)
+        if r.tier == "exact":
+            assert r.weather_key == highest[key]
+
+
+def test_venues_carry_the_matched_city(spark, source):
+    got = jobs.reconcile_venues(spark, source)
+    assert got.columns == ["venue_key", "venue_name", "venue_name_clean", "city_name", "country_name", "country_code", "latitude",
+                           "longitude", "altitude", "altitude_category", "continent", "climate_zone", "population",
+                           "data_quality_score", "geographic_source"]
+    countries = {r.country_name.upper() for r in jobs.clean_cities(spark, source).where("country_name is not null").collect()}
+    for r in got.collect():
+        assert r.country_name in countries if r.latitude is not None else r.country_name == r.country_code.upper()
+        assert (r.continent, r.population, r.geographic_source) == (None, None, "Comprehensive_Venue_Analysis")
