@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from altimark.plans import analytics, clean, conditions, reconcile, reports, run_report, validation
+from altimark.plans import analytics, clean, conditions, incremental, reconcile, reports, run_report, validation
 from altimark.plans import warehouse as wh_plan
 from altimark.plans.clean import CLEAN_RESULTS_COLUMNS
 from altimark.plans.warehouse import dims_of, open_warehouse, read_sources
 from altimark.sources.append import append_by_name
 from altimark.sources.catalog import layer_catalog as listing
 from altimark.sources.catalog import register_layers
-from altimark.sources.store import Warehouse, latest_run, scratch_path
+from altimark.sources.store import CODE_VERSION, Warehouse, latest_run, new_run, scratch_path, source_state, warehouse_root
 from altimark.streaming.results import fact_load_stream, run_clean_results_stream
 
 PERFORMANCE_COLUMNS = reconcile.PERFORMANCE_COLUMNS
@@ -128,6 +128,19 @@ def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.constraint_audit(_wh(spark, source_dir))
 
 
+def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the folder's incremental fact table up to date with its result lines, and return it with names.
+
+    Lines taken in by an earlier call are not read again. New gazetteer or temperature files start a new table.
+    """
+    fixed = source_state(spark, [wh_plan.source_path(source_dir, t) for t in (wh_plan.GAZETTEER_TABLE, wh_plan.TEMPERATURE_TABLE)])
+    store = incremental.FactStore(spark, f"{warehouse_root(spark, source_dir)}/increments/{CODE_VERSION}-{fixed}")
+    src = read_sources(spark, source_dir)
+    static = wh_plan.stage_static_sources(new_run(spark, f"{store.root}/static"), src)
+    incremental.load_by_parts(store, src["results"], static["clean_cities"], static["clean_temperature"])
+    return incremental.named_facts(store)
+
+
 # Reports over the star
 
 def environmental_impact(spark, source_dir):

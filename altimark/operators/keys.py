@@ -63,17 +63,18 @@ def assign_keys(
     )
 
 
-def extend_keys(df: DataFrame, key_col: str, natural: list[str], known: DataFrame) -> DataFrame:
+def extend_keys(df: DataFrame, key_col: str, natural: list[str], known: DataFrame, after: int | None = None) -> DataFrame:
     """Add ``key_col``: the key that ``known`` has for the same natural key, else one after all keys of ``known``.
 
     ``known`` holds ``natural`` and ``key_col``, so a row keeps its key for as long as it exists,
-    whatever arrives later. Nulls in a natural key count as equal.
+    whatever arrives later. Nulls in a natural key count as equal. Where ``known`` is only a part of
+    the keys given out, ``after`` is the highest of all.
     """
     names = [f"_known_{c}" for c in natural]
     keys = known.select(key_col, *[F.col(c).alias(n) for c, n in zip(natural, names)])
     same = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(natural, names)]
     # Read twice: once for the rows with a key, once to number the others.
     matched = df.join(keys, same, "left").drop(*names).checkpoint()
-    top = known.agg(F.max(key_col)).first()[0] or 0
+    top = after if after is not None else known.agg(F.max(key_col)).first()[0] or 0
     new = assign_keys(matched.where(F.col(key_col).isNull()).drop(key_col), key_col, natural)
     return matched.where(F.col(key_col).isNotNull()).unionByName(new.withColumn(key_col, F.col(key_col) + top))
