@@ -20,7 +20,7 @@ from altimark.plans.warehouse import dims_of, open_warehouse, read_sources
 from altimark.sources.append import append_by_name
 from altimark.sources.catalog import layer_catalog as listing
 from altimark.sources.catalog import register_layers
-from altimark.sources.store import CODE_VERSION, Warehouse, latest_run, new_run, scratch_path, source_state, warehouse_root
+from altimark.sources.store import CODE_VERSION, Warehouse, new_run, scratch_path, source_state, warehouse_root
 from altimark.streaming.results import fact_load_stream, run_clean_results_stream
 
 PERFORMANCE_COLUMNS = reconcile.PERFORMANCE_COLUMNS
@@ -369,7 +369,7 @@ def stream_fact_load(spark, source_dir):
     base = scratch_path(spark, "stream_fact_load")
     src = read_sources(spark, source_dir)
     fact_load_stream(
-        spark, wh_plan.source_path(source_dir, wh_plan.RESULTS_TABLE), f"{base}/landing", f"{base}/warehouse",
-        f"{base}/checkpoint", src["gazetteer"], src["temperatures"],
+        spark, wh_plan.source_path(source_dir, wh_plan.RESULTS_TABLE), f"{base}/store", f"{base}/checkpoint",
+        src["gazetteer"], src["temperatures"],
     ).awaitTermination()
-    return _fact(latest_run(spark, f"{base}/warehouse")).drop("line_no")
+    return incremental.FactStore(spark, f"{base}/store").facts().drop("line_no")

@@ -10,7 +10,6 @@ refresh: keys restart at 1 and nothing is appended twice.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from altimark.plans import clean, dimensions, fact, reconcile
 from altimark.plans.run_report import store_reports
 from altimark.plans.validation import enforce_constraints
+from altimark.session import run_together
 from altimark.sources.raw import read_gazetteer, read_results, read_temperatures
 from altimark.sources.store import LAYERS, Warehouse, latest_run, new_run, source_state, warehouse_root
 
@@ -53,18 +53,6 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
 
 
-def _together(jobs: dict[str, callable]) -> dict[str, DataFrame]:
-    """Run independent table jobs as concurrent Spark jobs and return their stored tables.
-
-    Each callable builds and writes one table; Spark schedules their stages
-    side by side, so small tables do not leave the cluster idle while a large
-    one runs. The first failure is raised after all have finished.
-    """
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = {name: pool.submit(job) for name, job in jobs.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def build_into(wh: Warehouse, src: dict[str, DataFrame], staged: dict[str, DataFrame] | None = None) -> Warehouse:
     """Run every job, writing each table of ``wh``; a layer starts once the tables it reads exist.
 
@@ -78,18 +66,18 @@ def build_into(wh: Warehouse, src: dict[str, DataFrame], staged: dict[str, DataF
     def stage(name: str, make) -> callable:
         return lambda: wh.write(staged[name] if name in staged else make(), "staging", name)
 
-    raw = _together({
+    raw = run_together({
         "results": stage("raw_results", lambda: spread(src["results"], "line_no")),
         "cities": stage("raw_cities", lambda: clean.stage_cities(src["gazetteer"])),
         "temperature": stage("raw_temperature", lambda: spread(src["temperatures"], "reading_id")),
     })
-    cleaned = _together({
+    cleaned = run_together({
         "results": stage("clean_results", lambda: clean.clean_results(raw["results"])),
         "cities": stage("clean_cities", lambda: clean.clean_cities(raw["cities"])),
         "temperature": stage("clean_temperature", lambda: clean.clean_temperatures(raw["temperature"])),
     })
     clean_results = cleaned["results"]
-    entities = _together({
+    entities = run_together({
         "athletes": lambda: wh.write(reconcile.reconcile_athletes(clean_results), "reconciled", "athletes"),
         "events": lambda: wh.write(reconcile.reconcile_events(clean_results), "reconciled", "events"),
         "venues": lambda: wh.write(reconcile.reconcile_venues(clean_results, cleaned["cities"]), "reconciled",
@@ -109,7 +97,7 @@ def build_into(wh: Warehouse, src: dict[str, DataFrame], staged: dict[str, DataF
     )
     performances = wh.write(reconcile.reconcile_performances(linked), "reconciled", "performances",
                             sort_within=["event_key", "competition_date"])
-    dims = _together({
+    dims = run_together({
         "dim_date": lambda: wh.write(dimensions.dim_date(performances), "dwh", "dim_date"),
         "dim_venue": lambda: wh.write(dimensions.dim_venue(venues), "dwh", "dim_venue"),
         "dim_event": lambda: wh.write(dimensions.dim_event(events), "dwh", "dim_event"),
@@ -127,11 +115,11 @@ def stage_static_sources(wh: Warehouse, src: dict[str, DataFrame]) -> dict[str,
     These inputs do not change while result lines arrive, so a stream stages
     them once and hands them to every refresh.
     """
-    raw = _together({
+    raw = run_together({
         "raw_cities": lambda: wh.write(clean.stage_cities(src["gazetteer"]), "staging", "raw_cities"),
         "raw_temperature": lambda: wh.write(spread(src["temperatures"], "reading_id"), "staging", "raw_temperature"),
     })
-    cleaned = _together({
+    cleaned = run_together({
         "clean_cities": lambda: wh.write(clean.clean_cities(raw["raw_cities"]), "staging", "clean_cities"),
         "clean_temperature": lambda: wh.write(clean.clean_temperatures(raw["raw_temperature"]), "staging",
                                               "clean_temperature"),

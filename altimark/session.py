@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins (a side
 # is broadcast only when its measured size is under the threshold) and splits
@@ -49,3 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="altimark-")
     sc.setCheckpointDir(folder)
     return folder
+
+
+def run_together(jobs: dict[str, callable]) -> dict[str, DataFrame]:
+    """Run independent table jobs as concurrent Spark jobs and return their stored tables.
+
+    Each callable builds and writes one table; Spark schedules their stages
+    side by side, so small tables do not leave the cluster idle while a large
+    one runs. The first failure is raised after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -3,21 +3,17 @@
 ``clean_results_stream`` cleans lines as files arrive and appends them to the
 clean results table through the file sink, whose commit log and the query's
 checkpoint make a stopped and restarted query neither lose nor repeat a line.
-``fact_load_stream`` keeps the warehouse current: each micro-batch cleans its
-own lines once and appends raw and cleaned lines to landing tables; the
-gazetteer and temperatures are staged once when the stream starts; the
-reconciled and star layers are then rebuilt from all cleaned lines seen, since
-survivors, keys and matches depend on every line.
+``fact_load_stream`` keeps the fact table current: each micro-batch adds one version to a
+store that only works out what the new lines change (see ``altimark.plans.incremental``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from altimark.operators.dedup import keep_first
 from altimark.plans.clean import CLEAN_RESULTS_COLUMNS, clean_results
-from altimark.plans.validation import enforce_constraints
-from altimark.plans.warehouse import build_into, stage_static_sources
+from altimark.plans.incremental import FactStore
+from altimark.plans.warehouse import stage_static_sources
 from altimark.sources.raw import RESULTS_SCHEMA
 from altimark.sources.store import Warehouse, new_run
 
@@ -67,35 +63,23 @@ def clean_results_schema(spark: SparkSession):
     return clean_results(empty).select(*CLEAN_RESULTS_COLUMNS).schema
 
 
-def fact_load_stream(spark: SparkSession, source: str, landing: str, warehouse_root: str, checkpoint: str,
+def fact_load_stream(spark: SparkSession, source: str, store_root: str, checkpoint: str,
                      gazetteer: DataFrame, temperatures: DataFrame, available_now: bool = True,
                      max_files_per_trigger: int | None = None):
-    """Keep the star schema current as result lines arrive.
-
-    Each micro-batch appends its raw lines and its cleaned lines to landing
-    tables under ``landing``; a replayed batch may append the same lines again,
-    so readers keep one row per ``line_no``. Then a new warehouse run is built
-    from every line seen so far, reusing the cleaned lines and the static
-    tables staged at start. A refresh that breaks a declared constraint fails
-    the query and is never marked complete; readers of the newest completed
-    run see each refresh whole.
+    """Keep the fact table of a ``FactStore`` current as result lines arrive.
+
+    Each micro-batch becomes one version of the store: its own lines are cleaned and linked, and of
+    the earlier ones only those whose outcome they change. A replayed batch adds nothing, since
+    lines are told apart by ``line_no``. The gazetteer and temperatures are staged once, at start.
     """
-    static = stage_static_sources(new_run(spark, f"{landing}/static"), {
-        "gazetteer": gazetteer, "temperatures": temperatures,
-    })
-    raw_path, clean_path = f"{landing}/raw_results", f"{landing}/clean_results"
-    clean_schema = clean_results_schema(spark)
+    static = new_run(spark, f"{store_root}/static")
+    stage_static_sources(static, {"gazetteer": gazetteer, "temperatures": temperatures})
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(raw_path)
-        clean_results(batch).select(*CLEAN_RESULTS_COLUMNS).write.mode("append").parquet(clean_path)
-        raw_lines = keep_first(spark.read.schema(RESULTS_SCHEMA).parquet(raw_path), ["line_no"], ["line_no"])
-        clean_lines = keep_first(spark.read.schema(clean_schema).parquet(clean_path), ["line_no"], ["line_no"])
-        wh: Warehouse = new_run(spark, warehouse_root)
-        build_into(wh, {"results": raw_lines, "gazetteer": gazetteer, "temperatures": temperatures},
-                   staged={**static, "raw_results": raw_lines, "clean_results": clean_lines})
-        enforce_constraints(wh)
-        wh.mark_complete(f"stream batch {batch_id}")
+        # Tables are read by the batch's own session, which the stream keeps apart.
+        ours = Warehouse(batch.sparkSession, static.path)
+        FactStore(batch.sparkSession, store_root).add_lines(
+            batch, ours.table("staging", "clean_cities"), ours.table("staging", "clean_temperature"))
 
     writer = result_lines(spark, source, max_files_per_trigger).writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,13 +1,15 @@
 """Streaming jobs: a restarted cleaning query neither loses nor repeats a line, and the
 streaming fact load ends where a batch load of the same lines ends."""
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from altimark import jobs
 from altimark.plans.clean import CLEAN_RESULTS_COLUMNS, clean_results
 from altimark.sources.raw import RESULTS_SCHEMA
-from altimark.plans.warehouse import build_warehouse, read_sources
-from altimark.sources.store import latest_run
+from altimark.plans.incremental import FactStore, named_facts
+from altimark.plans.warehouse import read_sources
 from altimark.streaming.results import fact_load_stream, run_clean_results_stream
 
 # Made-up result lines, odd ones included (status codes, junk, padding, a repeated line).
@@ -54,15 +56,16 @@ def test_fact_stream_matches_batch_load(spark, data_dir, tmp_path):
     base = str(tmp_path / "stream")
 
     def run():
-        fact_load_stream(spark, arrivals, f"{base}/landing", f"{base}/warehouse", f"{base}/checkpoint",
+        fact_load_stream(spark, arrivals, f"{base}/store", f"{base}/checkpoint",
                          src["gazetteer"], src["temperatures"], max_files_per_trigger=1).awaitTermination()
+        return named_facts(FactStore(spark, f"{base}/store")).collect()
 
-    run()
-    first = latest_run(spark, f"{base}/warehouse").table("dwh", "fact_performance")
-    assert 0 < first.count()
+    first = run()
     lines.where(F.col("line_no") > middle).write.parquet(f"{arrivals}/part=2")
-    run()
-    streamed = latest_run(spark, f"{base}/warehouse").table("dwh", "fact_performance")
-    batch = build_warehouse(spark, small).table("dwh", "fact_performance")
-    assert streamed.count() == batch.count() > first.count()
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    streamed = run()
+    batch = jobs.build_fact(spark, small).join(jobs.dim_athlete(spark, small).select("athlete_key", "athlete_name"), "athlete_key")
+    batch = batch.join(jobs.dim_event(spark, small).select("event_key", "event_name"), "event_key")
+    batch = batch.join(jobs.dim_venue(spark, small).select("venue_key", "venue_name"), "venue_key")
+    batch = batch.join(jobs.dim_date(spark, small).select("date_key", "full_date"), "date_key")
+    assert 0 < len(first) < len(streamed)
+    assert Counter(streamed) == Counter(batch.select(*streamed[0].__fields__).collect())
