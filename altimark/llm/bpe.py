@@ -41,6 +41,7 @@ LEXICON_WORDS = 50_000
 CACHED_BYTES = 24 << 20
 ENTRY_BYTES = 200  # of a cached word besides its letters and ids
 LONG_PIECE = 300
+COUNTED_WORDS = 150_000
 TEXTS_AT_ONCE = 256
 WORD_END = "</w>"
 ID_BITS = 24
@@ -59,6 +60,13 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+def words_of(text: str) -> list[str]:
+    """Normalized text split at spaces and line ends, which no token crosses."""
+    # Lower-casing goes letter by letter, so a final sigma is not treated apart.
+    normalized = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+    return normalized.replace("\n", " ").split(" ")
+
+
 class Vocabulary:
     """Ids, merge order and text rules read from one vocabulary file."""
 
@@ -85,14 +93,6 @@ class Vocabulary:
         splitter = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.piece = regex.compile(splitter["pattern"]["Regex"])
 
-    def normalized(self, text: str) -> str:
-        # Lower-casing goes letter by letter, so a final sigma is not treated apart.
-        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-
-    def words(self, text: str) -> list[str]:
-        """Normalized text split at spaces and line ends, which no token crosses."""
-        return self.normalized(text).replace("\n", " ").split(" ")
-
     def pieces(self, word: str) -> list[str]:
         """A word's letters, digits and punctuation, which no merge joins."""
         return [word] if word.isalpha() else self.piece.findall(word)
@@ -318,14 +318,14 @@ class Encoder:
         """Token ids of whole texts; the special tokens' own strings become those tokens."""
         v, texts = self.vocabulary, iter(texts)
         while some := list(islice(texts, TEXTS_AT_ONCE)):
-            self.known.learn(chain.from_iterable(v.words(part) for t in some for part in self.parts(t)))
+            self.known.learn(chain.from_iterable(words_of(part) for t in some for part in self.parts(t)))
             for text in some:
                 found = []
                 for part in self.parts(text):
                     if part in v.special:
                         found.append(struct.pack("<i", v.special[part]))
                     else:
-                        found += map(self.known.__getitem__, v.words(part))
+                        found += map(self.known.__getitem__, words_of(part))
                 yield np.frombuffer(b"".join(found), "<i4")
 
     def decode(self, ids: list[int]) -> str:
@@ -346,18 +346,20 @@ def worker_encoder(name: str, vocabulary) -> Encoder:
     return ENCODERS[name]
 
 
-def word_counts(docs: DataFrame, vocabulary) -> DataFrame:
-    """``(word, n)`` over all texts, counted within each batch before the shuffle."""
+def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of some texts at a time, so that a worker holds a bounded number of words."""
+    found: Counter[str] = Counter()
+    for text in chain.from_iterable(batch.text for batch in batches):
+        found.update(words_of(text or ""))
+        if len(found) > COUNTED_WORDS:
+            yield pd.DataFrame(found.items(), columns=["word", "n"])
+            found.clear()
+    yield pd.DataFrame(found.items(), columns=["word", "n"])
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = Vocabulary(vocabulary.value).words
-        for batch in batches:
-            found: Counter[str] = Counter()
-            for text in batch.text:
-                found.update(words(text or ""))
-            yield pd.DataFrame({"word": list(found), "n": list(found.values())}, columns=["word", "n"])
 
-    return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``(word, n)`` over all texts, counted within each task before the shuffle."""
+    return docs.select("text").mapInPandas(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Tokenizer:
@@ -368,7 +370,7 @@ class Tokenizer:
         with open(vocabulary_path, encoding="utf-8") as file:
             source = file.read()
         self.vocabulary = spark.sparkContext.broadcast(source)
-        counts = stored(word_counts(docs, self.vocabulary).where("n > 1"), "word_counts")
+        counts = stored(word_counts(docs).where("n > 1"), "word_counts")
         # The least count that leaves at most ``lexicon_words`` words, so that only those reach the driver.
         above = F.sum("words").over(Window.orderBy(F.desc("n")))
         levels = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).withColumn("above", above)

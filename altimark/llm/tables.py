@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from altimark.sources.store import scratch_path
 
+BATCH_BYTES = 4 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers at most 4 MB at a time, from now on in this session.
+
+    The default is a number of rows, which fills a worker's memory if texts are long.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new Parquet table in the shared folder and return it read back.
