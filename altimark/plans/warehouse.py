@@ -18,7 +18,14 @@ from altimark.plans import clean, dimensions, fact, reconcile
 from altimark.plans.run_report import store_reports
 from altimark.plans.validation import enforce_constraints
 from altimark.session import run_together
-from altimark.sources.raw import read_gazetteer, read_results, read_temperatures
+from altimark.sources.raw import (
+    read_gazetteer,
+    read_gazetteer_csv,
+    read_results,
+    read_results_csv,
+    read_temperatures,
+    read_temperatures_csv,
+)
 from altimark.sources.store import LAYERS, Warehouse, latest_run, new_run, source_state, warehouse_root
 
 RESULTS_TABLE = "meet_results"
@@ -127,6 +134,22 @@ def stage_static_sources(wh: Warehouse, src: dict[str, DataFrame]) -> dict[str,
     return {**raw, **cleaned}
 
 
+def stage_delimited(wh: Warehouse, results: str, gazetteer: str, temperatures: str) -> DataFrame:
+    """Write the three staging tables of ``wh`` from the original delimited files; returns the result lines.
+
+    The table ``left_out`` counts the result records that had too many fields. Each load is a new
+    run, so a rerun replaces the tables instead of adding to them.
+    """
+    rows, left_out = read_results_csv(wh.spark, results)
+    staged = run_together({
+        "results": lambda: wh.write(rows, "staging", "raw_results"),
+        "cities": lambda: wh.write(clean.stage_cities(read_gazetteer_csv(wh.spark, gazetteer)), "staging", "raw_cities"),
+        "temperatures": lambda: wh.write(read_temperatures_csv(wh.spark, temperatures), "staging", "raw_temperature"),
+        "left_out": lambda: wh.write(left_out.agg(F.count("*").alias("records")), "work", "left_out"),
+    })
+    return staged["results"]
+
+
 def build_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """Load the three raw tables of ``source_dir`` into a new, complete run."""
     root = warehouse_root(spark, source_dir)

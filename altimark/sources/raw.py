@@ -9,10 +9,14 @@ supported too and mapped onto the same columns.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from altimark.sources.delimited import number_rows, parse_records, read_records
+
 S = T.StringType()
 
 RESULTS_SCHEMA = T.StructType([
@@ -69,52 +73,43 @@ def read_temperatures(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TEMPERATURE_SCHEMA).parquet(path)
 
 
-def _with_file_order(df: DataFrame, id_col: str) -> DataFrame:
-    # Unique per line and increasing along each file split; stable for a given read of the files.
-    return df.withColumn(id_col, F.monotonically_increasing_id())
+def _typed(fields: DataFrame, schema: T.StructType, names: dict[str, str]) -> DataFrame:
+    """Fields by their header names as the columns of ``schema``; those without a field are null."""
+    found = set(fields.schema["fields"].dataType.names)
+    source = {column: name for name, column in names.items() if name in found}
+    return fields.select(*[
+        (F.col(f.name) if f.name in fields.columns else
+         F.col(f"fields.`{source[f.name]}`").try_cast(f.dataType) if f.name in source else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
+
+
+def _with_header(spark: SparkSession, path: str, sep: str) -> tuple[DataFrame, DataFrame]:
+    """Parsed records below the header, stored, apart from those with more fields than it: (rows, left out)."""
+    records = read_records(spark, path)
+    header = records.orderBy("file", "block", "line").select("record").first()
+    text = header.record if header else ""
+    names = [name.strip() for name in next(csv.reader([text], delimiter=sep), [])]
+    parsed = parse_records(records.where(F.col("record") != text), names, sep).drop("record").checkpoint()
+    return parsed.where(F.col("n_fields") <= len(names)), parsed.where(F.col("n_fields") > len(names))
 
 
-def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Delimited results file: ``;`` separator, ``"`` quote, header row, UTF-8.
+def read_results_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Result lines of a ``;``-separated UTF-8 file with a header, and the records left out of them.
 
-    Header names are stripped of spaces. Lines with more fields than the header
-    are dropped. ``line_no`` numbers the lines in file order.
+    Left out are records with more fields than the header. ``line_no`` numbers the others from 1, in file order.
     """
-    header = [c.strip() for c in spark.read.options(sep=";", header=True).csv(path).columns]
-    schema = T.StructType([T.StructField(f"_c{i}", S) for i in range(len(header) + 1)])
-    raw = (
-        spark.read.schema(schema)
-        .options(sep=";", header=True, quote='"', escape='"', mode="PERMISSIVE", encoding="UTF-8")
-        .csv(path)
-    )
-    raw = raw.where(F.col(f"_c{len(header)}").isNull()).drop(f"_c{len(header)}")
-    named = raw.toDF(*header)
-    typed = named.select(*[
-        (F.col(f"`{src}`").try_cast(RESULTS_SCHEMA[dst].dataType) if dst in ("rank", "wind", "results_score")
-         else F.col(f"`{src}`")).alias(dst)
-        for src, dst in RESULTS_CSV_COLUMNS.items() if src in header
-    ])
-    return _with_file_order(typed, "line_no").select(*[
-        F.col(f.name) if f.name in typed.columns or f.name == "line_no" else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in RESULTS_SCHEMA.fields
-    ])
+    rows, left_out = _with_header(spark, path, ";")
+    return _typed(number_rows(rows, "line_no"), RESULTS_SCHEMA, RESULTS_CSV_COLUMNS), left_out
 
 
 def read_gazetteer_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Headerless Latin-1 gazetteer with 19 positional fields."""
-    schema = T.StructType([T.StructField(c, S) for c in GAZETTEER_COLUMNS])
-    df = spark.read.schema(schema).options(sep=sep, header=False, encoding="ISO-8859-1").csv(path)
-    return df.withColumn("geonameid", F.col("geonameid").try_cast("bigint"))
+    rows = parse_records(read_records(spark, path, "ISO-8859-1"), GAZETTEER_COLUMNS, sep)
+    return _typed(rows, GAZETTEER_SCHEMA, {c: c for c in GAZETTEER_COLUMNS})
 
 
 def read_temperatures_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Comma-separated daily readings with a header; ``reading_id`` numbers the lines in file order."""
-    df = spark.read.options(header=True).csv(path)
-    typed = df.select(*[
-        F.col(f"`{src}`").try_cast(TEMPERATURE_SCHEMA[dst].dataType).alias(dst)
-        for src, dst in TEMPERATURE_CSV_COLUMNS.items() if src in df.columns
-    ])
-    return _with_file_order(typed, "reading_id").select(*[
-        F.col(f.name) if f.name in typed.columns or f.name == "reading_id" else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in TEMPERATURE_SCHEMA.fields
-    ])
+    """Comma-separated daily readings with a header; ``reading_id`` numbers them from 1, in file order."""
+    rows, _ = _with_header(spark, path, ",")
+    return _typed(number_rows(rows, "reading_id"), TEMPERATURE_SCHEMA, TEMPERATURE_CSV_COLUMNS)

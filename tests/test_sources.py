@@ -1,4 +1,6 @@
 """Delimited source readers on small made-up files."""
+import random
+
 from altimark.sources.raw import (
     RESULTS_SCHEMA,
     TEMPERATURE_SCHEMA,
@@ -18,12 +20,13 @@ def test_results_csv(spark, tmp_path):
         "Too;Many;Fields;a;b;c;d;e;1;2;3;4;5\n",
         encoding="utf-8",
     )
-    df = read_results_csv(spark, str(path))
+    df, left_out = read_results_csv(spark, str(path))
+    assert left_out.count() == 1
     assert df.columns == [f.name for f in RESULTS_SCHEMA.fields]
     rows = sorted(df.collect(), key=lambda r: r["line_no"])
     assert [r["competitor"] for r in rows] == ["Sam Ode", "Lee; Van"]
     assert rows[0]["wind"] == 1.2 and rows[1]["rank"] is None and rows[1]["results_score"] == 1100.0
-    assert rows[0]["line_no"] < rows[1]["line_no"]
+    assert [r["line_no"] for r in rows] == [1, 2]
 
 
 def test_gazetteer_and_temperature_csv(spark, tmp_path):
@@ -40,3 +43,22 @@ def test_gazetteer_and_temperature_csv(spark, tmp_path):
     t = read_temperatures_csv(spark, str(temps))
     assert t.columns == [f.name for f in TEMPERATURE_SCHEMA.fields]
     assert sorted((r["month"], r["avg_temperature"]) for r in t.collect()) == [(6, 77.5), (13, -99.0)]
+
+
+def test_records_with_line_breaks_across_splits(spark, tmp_path):
+    """Made-up names with quotes, separators and line breaks, in files cut into very small splits."""
+    rng = random.Random(1)
+    names = ["".join(rng.choice('ab;"\n\r é,') for _ in range(rng.randint(0, 60))) for _ in range(300)]
+    lines = ["Competitor;Event"] + ['"{}";x'.format(n.replace('"', '""')) for n in names]
+    for part, at in enumerate(range(0, len(lines), 100)):
+        (tmp_path / f"part-{part}.csv").write_bytes("".join(f"{x}\n" for x in lines[at : at + 100]).encode())
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "150")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        rows, left_out = read_results_csv(spark, str(tmp_path))
+        got = {r.line_no: r.competitor for r in rows.collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == {i: n or None for i, n in enumerate(names, 1)} and left_out.count() == 0
