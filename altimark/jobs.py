@@ -17,7 +17,7 @@ from altimark.plans import analytics, clean, conditions, incremental, reconcile,
 from altimark.plans import warehouse as wh_plan
 from altimark.plans.clean import CLEAN_RESULTS_COLUMNS
 from altimark.plans.warehouse import dims_of, open_warehouse, read_sources
-from altimark.sources.append import append_by_name
+from altimark.sources.append import GrowingTable
 from altimark.sources.catalog import layer_catalog as listing
 from altimark.sources.catalog import register_layers
 from altimark.sources.store import CODE_VERSION, Warehouse, new_run, scratch_path, source_state, warehouse_root
@@ -111,11 +111,13 @@ def dim_weather(spark, source_dir):
 
 
 def append_typed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored performances after appending this load's performances as a new batch."""
+    """The stored performances after appending this load's performances as a new batch.
+
+    Each call starts from the table as the load wrote it; no stored row is copied.
+    """
     w = _wh(spark, source_dir)
-    target = w.table("reconciled", "performances").select(*PERFORMANCE_COLUMNS)
-    batch = w.table("reconciled", "performances").select(*PERFORMANCE_COLUMNS)
-    return append_by_name(spark, target, batch, scratch_path(spark, "appended_performances"))
+    table = GrowingTable(spark, w.table_path("reconciled", "performances"), scratch_path(spark, "appended_performances"))
+    return table.append(w.table("reconciled", "performances").select(*PERFORMANCE_COLUMNS)).select(*PERFORMANCE_COLUMNS)
 
 
 def layer_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,6 +221,20 @@ def nearest_weather_city(spark, source_dir):
     )
 
 
+def competition_day_weather(spark, source_dir):
+    w = _wh(spark, source_dir)
+    readings = w.table("staging", "raw_temperature")
+    converted = clean.unit_check(clean.monthly_means(readings)).first()["converted"]
+    return conditions.competition_day_weather(
+        w.table("staging", "clean_results"), nearest_weather_city(spark, source_dir), readings, bool(converted))
+
+
+def hierarchy_totals(spark, source_dir):
+    w = _wh(spark, source_dir)
+    d = dims_of(w)
+    return analytics.hierarchy_totals(_fact(w), d["dim_venue"], d["dim_date"])
+
+
 def _with_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
     return conditions.with_conditions(_fact(w), dims_of(w), nearest_weather_city(spark, source_dir))

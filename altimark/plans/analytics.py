@@ -333,3 +333,30 @@ def altitude_effect_by_event(fact: DataFrame, dim_event: DataFrame, dim_venue: D
         .alias("avg_altitude_adjustment"),
     )
     return agg.where(F.col("performances") >= min_group).orderBy("event_name", "altitude_category")
+
+
+PLACE_LEVELS = {"all": [], "country": ["country_code"], "city": ["city_name"], "venue": ["venue_name"]}
+TIME_LEVELS = {"all": [], "decade": ["decade"], "year": ["year"], "season": ["season"], "month": ["month_name"]}
+
+
+def hierarchy_totals(fact: DataFrame, dim_venue: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Totals at every pair of levels of the place and time hierarchies, in one pass.
+
+    Facts are first summed per athlete at the deepest levels, so the grouping sets multiply those
+    few rows and athletes are still counted exactly. A null that is itself a value has a row of its own.
+    """
+    places, times = ([c for level in levels.values() for c in level] for levels in (PLACE_LEVELS, TIME_LEVELS))
+    columns, score = [*places, *times], F.col("performance_score")
+    rows = fact.join(dim_venue.select("venue_key", *places), "venue_key").join(dim_date.select("date_key", *times), "date_key")
+    per_athlete = rows.groupBy(*columns, "athlete_key").agg(
+        F.count("*").alias("n"), F.count_if(score > 1000).alias("elite"), F.sum(score).alias("scores"), F.count(score).alias("scored"))
+    sets = [places[:i] + times[:j] for i in range(len(places) + 1) for j in range(len(times) + 1)]
+    # A bit of the grouping id is set for each column that a level leaves out.
+    left_out = F.bit_count(F.shiftright(F.grouping_id(), len(times))), F.bit_count(F.grouping_id().bitwiseAND((1 << len(times)) - 1))
+    names = [F.array(*[F.lit(n) for n in reversed(levels)]) for levels in (PLACE_LEVELS, TIME_LEVELS)]
+    totals = per_athlete.groupingSets([[F.col(c) for c in s] for s in sets], *columns).agg(
+        *[F.get(n, out.cast("int")).alias(name) for n, out, name in zip(names, left_out, ("place_level", "time_level"), strict=True)],
+        F.sum("n").alias("performances"), F.count_distinct("athlete_key").alias("athletes"), F.sum("elite").alias("elite_performances"),
+        F.round(F.try_divide(F.sum("scores"), F.sum("scored")), 1).cast("decimal(11,1)").alias("avg_performance_score"),
+    )
+    return totals.select("place_level", *places, "time_level", *times, "performances", "athletes", "elite_performances", "avg_performance_score")

@@ -117,3 +117,19 @@ def test_record_progression_by_hand(spark):
         ("Long Jump", "F", days[0], 6.0, "Ann", "Oslo", None, 4), ("Long Jump", "F", days[2], 6.5, "Ann", "Oslo", 6.0, None),
         ("Long Jump", None, days[0], 4.0, "Ann", "Oslo", None, None),
     }
+
+
+def test_competition_days_take_the_last_reading(spark):
+    """Made-up readings: a day with two, a missing one, one too old and one after the competition."""
+    lines = spark.createDataFrame([("V", d) for d in ("2020-03-05", "2020-03-05", "2020-03-31", "2020-05-01", "2020-02-30", None)]
+                                  + [("W", "2020-03-05")], "venue_name string, competition_date string")
+    nearest = spark.createDataFrame([("V", m, "Rome", "Italy", 10.0) for m in (3, 5)],
+                                    "venue_name string, month int, weather_city string, weather_country string, temperature double")
+    readings = spark.createDataFrame(
+        [("Rome", "Italy", 2020, 3, 1, 50.0), ("Rome", "Italy", 2020, 3, 1, 68.0), ("Rome", "Italy", 2020, 3, 4, -99.0), ("Rome", "Italy", 2020, 3, 6, 90.0),
+         ("rome", "Italy", 2020, 3, 5, 90.0), ("Rome", "Italy", 2020, 2, 31, 90.0), ("Rome", "Italy", 200, 3, 5, 90.0)],
+        "city string, country string, year int, month int, day int, avg_temperature double")
+    got = {str(r.full_date): (str(r.reading_date), r.days_before, r.day_temperature)
+           for r in conditions.competition_day_weather(lines, nearest, readings, True).collect()}
+    assert got == {"2020-03-05": ("2020-03-01", 4, 15.0), "2020-03-31": ("2020-03-06", 25, pytest.approx(32.222, abs=1e-3)),
+                   "2020-05-01": ("None", None, None)}

@@ -126,15 +126,19 @@ def test_approx_rollup_close_to_exact(spark, data_dir):
         assert abs(a["events_covered"] - e["events_covered"]) <= 0.05 * e["events_covered"]
 
 
-def test_append_typed_rejects_unknown_columns(spark, tmp_path):
-    from altimark.sources.append import SchemaMismatch, append_by_name
+def test_appended_batches_leave_stored_files_alone(spark, tmp_path):
+    from altimark.sources.append import GrowingTable, SchemaMismatch
 
-    target = spark.createDataFrame([(1, "1.5")], "k bigint, v string")
-    ok = append_by_name(spark, target, spark.createDataFrame([(2,)], "k int"), str(tmp_path / "t1"))
-    assert rows(ok) == [(1, "1.5"), (2, None)]
+    spark.createDataFrame([(1, "1.5")], "k bigint, v string").write.parquet(str(tmp_path / "t"))
+    files = {p: p.read_bytes() for p in (tmp_path / "t").iterdir()}
+    table = GrowingTable(spark, str(tmp_path / "t"), str(tmp_path / "batches"))
+    assert rows(table.append(spark.createDataFrame([(2,)], "K int"))) == [(1, "1.5"), (2, None)]
     with pytest.raises(SchemaMismatch):
-        append_by_name(spark, target, spark.createDataFrame([(3, "x")], "k int, extra string"), str(tmp_path / "t2"))
-    assert not (tmp_path / "t2").exists()
+        table.append(spark.createDataFrame([(3, "x")], "k int, extra string"))
+    # A batch whose write stopped before its marker does not count.
+    spark.createDataFrame([(4, "x")], "k bigint, v string").write.parquet(str(tmp_path / "batches" / "stopped" / "rows"))
+    assert rows(table.append(spark.createDataFrame([("7", 5)], "v string, k int"))) == [(1, "1.5"), (2, None), (5, "7")]
+    assert files == {p: p.read_bytes() for p in (tmp_path / "t").iterdir()}
 
 
 def test_altitude_effect_covers_every_fact_row(spark, data_dir):
@@ -237,3 +241,23 @@ def test_venues_carry_the_matched_city(spark, source):
     for r in got.collect():
         assert r.country_name in countries if r.latitude is not None else r.country_name == r.country_code.upper()
         assert (r.continent, r.population, r.geographic_source) == (None, None, "Comprehensive_Venue_Analysis")
+
+
+def test_hierarchy_levels_equal_their_own_grouping(spark, source):
+    w = warehouse.open_warehouse(spark, source)
+    dims = warehouse.dims_of(w)
+    facts = w.table("dwh", "fact_performance").join(dims["dim_venue"], "venue_key").join(dims["dim_date"], "date_key").toPandas()
+    facts["score"] = facts.performance_score.astype(float)
+    places, times = ["country_code", "city_name", "venue_name"], ["decade", "year", "season", "month_name"]
+    got = jobs.hierarchy_totals(spark, source).toPandas()
+    assert set(got.groupby("place_level").size().index) == {"all", "country", "city", "venue"}
+    for i, place in enumerate(["all", "country", "city", "venue"]):
+        for j, time in enumerate(["all", "decade", "year", "season", "month"]):
+            level = got[(got.place_level == place) & (got.time_level == time)]
+            keys = places[:i] + times[:j]
+            groups = facts.groupby(keys, dropna=False) if keys else [((), facts)]
+            want = {tuple(map(str, k)): (len(g), g.athlete_key.nunique(), int((g.score > 1000).sum())) for k, g in groups}
+            have = {tuple(str(int(r[k]) if k == "year" else r[k]) for k in keys): (r.performances, r.athletes, r.elite_performances)
+                    for _, r in level.iterrows()}
+            assert have == want and len(level) == len(want), (place, time)
+            assert level[places[i:] + times[j:]].isna().all(axis=None)
