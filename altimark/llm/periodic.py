@@ -210,7 +210,8 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     found = F.array_sort(F.collect_list(F.struct("start", "period", "length")))
     by_text = stored(runs.groupBy("text_key").agg(found.alias("found")), "runs_by_text")
     rows = docs.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("text_key"))
-    joined = rows.join(by_text, "text_key", "left")
+    # Merged at every size: a broadcast of the runs would not hold for larger tables.
+    joined = rows.join(by_text.hint("merge"), "text_key", "left")
     return joined.select(
         *[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in ("runs", "collapsed")],
         F.coalesce("found", F.array().cast(by_text.schema["found"].dataType)).alias("runs"),
