@@ -88,6 +88,24 @@ def fold_ascii(c: str | Column) -> Column:
     return F.regexp_replace(F.translate(col_of(c), src, dst), r"[^\x00-\x7F]", "")
 
 
+@lru_cache(maxsize=1)
+def _accent_table() -> tuple[str, str]:
+    """Letters that decompose into one letter and accents, and those letters."""
+    src, dst = [], []
+    for ch in map(chr, (*range(0x80, 0xD800), *range(0xE000, 0x10000))):
+        parts = unicodedata.normalize("NFD", ch)
+        base = "".join(p for p in parts if not unicodedata.combining(p))
+        if len(base) == 1 < len(parts):
+            src.append(ch)
+            dst.append(base)
+    return "".join(src), "".join(dst)
+
+
+def remove_accents(c: str | Column) -> Column:
+    """Remove accents, written with the letter or after it; letters without accents stay."""
+    return F.regexp_replace(F.translate(col_of(c), *_accent_table()), r"\p{Mn}", "")
+
+
 def repair_misdecoded(c: str | Column) -> Column:
     out = col_of(c)
     for bad, good in MISDECODED_LETTERS:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from altimark.plans import analytics, clean, conditions, incremental, reconcile, reports, run_report, validation
+from altimark.plans import activity, analytics, clean, conditions, incremental, reconcile, reports, run_report, spellings, validation
 from altimark.plans import warehouse as wh_plan
 from altimark.plans.clean import CLEAN_RESULTS_COLUMNS
 from altimark.plans.warehouse import dims_of, open_warehouse, read_sources
@@ -235,6 +235,11 @@ def hierarchy_totals(spark, source_dir):
     return analytics.hierarchy_totals(_fact(w), d["dim_venue"], d["dim_date"])
 
 
+def active_athletes(spark, source_dir):
+    """Active athletes by event group and month, from the monthly summaries that the load stored."""
+    return activity.active_athletes(_wh(spark, source_dir).table("work", "monthly_athletes"))
+
+
 def _with_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
     return conditions.with_conditions(_fact(w), dims_of(w), nearest_weather_city(spark, source_dir))
@@ -339,6 +344,15 @@ def score_results(spark, source_dir):
     return reports.score_results(_wh(spark, source_dir).table("staging", "clean_results"))
 
 
+def learned_mark_limits(spark, source_dir):
+    return reports.learned_mark_limits(_wh(spark, source_dir).table("staging", "clean_results"))
+
+
+def link_athlete_spellings(spark, source_dir):
+    w = _wh(spark, source_dir)
+    return spellings.link_athlete_spellings(w.table("staging", "clean_results"), w.table("staging", "raw_results"))
+
+
 def fuzzy_weather_match(spark, source_dir):
     """The weather row that the load chose for each venue city and month."""
     return _wh(spark, source_dir).table("work", "weather_matches")

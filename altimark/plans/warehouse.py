@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from altimark.plans import clean, dimensions, fact, reconcile
+from altimark.plans.activity import monthly_athletes
 from altimark.plans.run_report import store_reports
 from altimark.plans.validation import enforce_constraints
 from altimark.session import run_together
@@ -112,7 +113,8 @@ def build_into(wh: Warehouse, src: dict[str, DataFrame], staged: dict[str, DataF
         "dim_weather": lambda: wh.write(dimensions.dim_weather(weather), "dwh", "dim_weather"),
     })
     scored = wh.write(fact.scored_star(performances, events, dims), "work", "scored_performances")
-    wh.write(fact.build_fact(scored), "dwh", "fact_performance", sort_within=["event_key", "date_key"])
+    facts = wh.write(fact.build_fact(scored), "dwh", "fact_performance", sort_within=["event_key", "date_key"])
+    wh.write(monthly_athletes(facts, dims["dim_event"], dims["dim_date"]), "work", "monthly_athletes")
     return wh
 
 

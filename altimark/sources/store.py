@@ -112,3 +112,14 @@ def latest_run(spark: SparkSession, root: str, state: str | None = None) -> Ware
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one job's output."""
     return f"{shared_dir(spark)}/altimark-scratch/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}/{name}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new table under the shared folder and return it read back.
+
+    Unlike a checkpoint, the table tells the optimizer its real size, which a loop over
+    joins needs: estimates would multiply with every pass.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
