@@ -26,3 +26,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_rows(df: DataFrame, most: int) -> list:
+    """All rows of a table that must stay small, as every task gets a copy; more than ``most`` are an error."""
+    rows = df.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"more than {most} rows cannot be sent to every task")
+    return rows
