@@ -161,11 +161,19 @@ STRING_LENGTHS = {
     "dim_weather": {"venue_name": 50, "month_name": 20, "temperature_category": 20, "season_category": 20},
     "fact_performance": {"gender": 3, "rank_position": 10, "data_source": 100},
 }
+# Numbers that become null if they do not fit their declared type, with a column that is set whenever
+# there was a number. Scores are left out: they are clamped, or null for events without a scoring table.
+NUMBER_TYPES = {
+    "venues": {"altitude": ("int", "latitude")},
+    "weather_conditions": {"temperature": ("decimal(5,2)", "weather_key")},
+    "fact_performance": {"altitude_adjusted_result": ("decimal(10,3)", "result_value"),
+                         "temperature_impact_factor": ("decimal(5,3)", "result_value")},
+}
 TABLE_LAYER = {t: ("dwh" if t.startswith(("dim_", "fact_")) else "reconciled") for t in PRIMARY_KEYS}
 
 
 def _table_checks(table: str, df: DataFrame) -> DataFrame:
-    """Primary-key, not-null and length violations of one table, in one pass."""
+    """Primary-key, not-null, length and number type violations of one table, in one pass."""
     checks: list[tuple[str, Column]] = []
     pk = PRIMARY_KEYS[table]
     checks.append((f"{table}.{pk} primary key",
@@ -174,6 +182,8 @@ def _table_checks(table: str, df: DataFrame) -> DataFrame:
         checks.append((f"{table}.{c} not null", F.count_if(F.col(c).isNull())))
     for c, n in STRING_LENGTHS.get(table, {}).items():
         checks.append((f"{table}.{c} varchar({n})", F.count_if(F.length(c) > n)))
+    for c, (kind, given) in NUMBER_TYPES.get(table, {}).items():
+        checks.append((f"{table}.{c} fits {kind}", F.count_if(F.col(c).isNull() & F.col(given).isNotNull())))
     agg = df.agg(*[e.cast("bigint").alias(f"c{i}") for i, (_, e) in enumerate(checks)])
     return agg.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("constraint_name"), F.col(f"c{i}").alias("violations"))

@@ -67,3 +67,12 @@ def test_wind_that_does_not_fit_fails_the_load(spark, small_source):
     gale.withColumn("meet_date", F.lit("2001-02-03")).write.mode("append").parquet(f"{small_source}/meet_results.parquet")
     with pytest.raises(LoadFailed, match="wind_reading fits"):
         build_warehouse(spark, small_source)
+
+
+def test_temperatures_that_do_not_fit_fail_the_load(spark, small_source):
+    readings = spark.read.parquet(f"{small_source}/temperature_readings.parquet").limit(1)
+    hot = readings.withColumns({"reading_id": F.lit(10_000_000).cast("long"), "city": F.lit("Madeup"), "country": F.lit("Madeup"),
+                                "month": F.lit(5), "year": F.lit(2000), "avg_temperature": F.lit(90_000.0)})
+    hot.select(*readings.columns).write.mode("append").parquet(f"{small_source}/temperature_readings.parquet")
+    with pytest.raises(LoadFailed, match=r"weather_conditions.temperature fits decimal\(5,2\)"):
+        build_warehouse(spark, small_source)
