@@ -344,15 +344,6 @@ def score_results(spark, source_dir):
     return reports.score_results(_wh(spark, source_dir).table("staging", "clean_results"))
 
 
-def learned_mark_limits(spark, source_dir):
-    return reports.learned_mark_limits(_wh(spark, source_dir).table("staging", "clean_results"))
-
-
-def link_athlete_spellings(spark, source_dir):
-    w = _wh(spark, source_dir)
-    return spellings.link_athlete_spellings(w.table("staging", "clean_results"), w.table("staging", "raw_results"))
-
-
 def fuzzy_weather_match(spark, source_dir):
     """The weather row that the load chose for each venue city and month."""
     return _wh(spark, source_dir).table("work", "weather_matches")
@@ -381,6 +372,15 @@ def athlete_name_keys(spark, source_dir):
     return reports.athlete_name_keys(read_sources(spark, source_dir)["results"])
 
 
+def learned_mark_limits(spark, source_dir):
+    return reports.learned_mark_limits(clean.clean_results(read_sources(spark, source_dir)["results"]))
+
+
+def link_athlete_spellings(spark, source_dir):
+    lines = read_sources(spark, source_dir)["results"]
+    return spellings.link_athlete_spellings(clean.clean_results(lines), lines)
+
+
 def temperature_unit_check(spark, source_dir):
     return clean.unit_check(clean.monthly_means(read_sources(spark, source_dir)["temperatures"]))
 
