@@ -8,9 +8,16 @@ for each split. The few lines that continue a record are then joined to its firs
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from altimark.sources.store import stored
+
 # Texts that stand for a missing value.
 MISSING = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>", "#N/A", "#N/A N/A", "#NA",
            "1.#IND", "1.#QNAN", "-1.#IND", "-1.#QNAN"]
@@ -27,27 +34,57 @@ def before_each(sizes: DataFrame, value: str) -> DataFrame:
     return sizes.select(*SPLIT, F.coalesce(F.sum(value).over(earlier), F.lit(0)).alias("earlier"))
 
 
+def mark_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to lines in file order: does a record begin there, and the last line of the split where one does.
+
+    A line also tells how many quotes stand before its split (``earlier``).
+    """
+    split, quotes_before, own = None, 0, None
+    for batch in batches:
+        lines = pa.Table.from_batches([batch])
+        quotes = pc.count_substring(lines["text"], '"').to_numpy()
+        place = pa.table({k: lines[k] for k in SPLIT}).to_pandas()
+        starts = np.flatnonzero((place != place.shift()).any(axis=1).to_numpy())
+        numbers = lines["line"].to_numpy()
+        begins, owns = np.empty(len(quotes), bool), []
+        for first, end in zip(starts, [*starts[1:], len(quotes)]):
+            here = tuple(place.iloc[first])
+            if here != split:
+                split, quotes_before, own = here, lines["earlier"][int(first)].as_py(), None
+            before = quotes_before + np.cumsum(quotes[first:end]) - quotes[first:end]
+            begins[first:end] = before % 2 == 0
+            last = np.maximum.accumulate(np.where(begins[first:end], numbers[first:end], -1 if own is None else own))
+            owns.append(last)
+            quotes_before, own = before[-1] + quotes[end - 1], None if last[-1] < 0 else last[-1]
+        own_lines = np.concatenate(owns) if owns else np.empty(0, np.int64)
+        yield from lines.select([*SPLIT, "line", "text", "quotes"]).append_column("begins", pa.array(begins)).append_column(
+            "own_line", pa.array(own_lines, pa.int64(), mask=own_lines < 0)).to_batches()
+
+
 def read_records(spark: SparkSession, path: str, charset: str = "UTF-8") -> DataFrame:
-    """``(file, block, line, record)``: whole records with their place; files count in the order of their names."""
+    """``(file, block, line, record)``: whole records with their place; files count in the order of their names.
+
+    Only lines of records with line breaks are shuffled and joined; all others pass as they are.
+    """
     text = F.col("value") if charset == "UTF-8" else F.decode(F.col("value").cast("binary"), charset)
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"), text.alias("text"))
-    lines = lines.withColumn("quotes", count_of(F.col("text"), '"'))
+    lines = lines.withColumn("quotes", count_of(F.col("text"), '"').cast("long"))
     quotes = before_each(lines.groupBy(*SPLIT).agg(F.sum("quotes").alias("n")), "n")
-    here = Window.partitionBy(*SPLIT).orderBy("line")
-    open_quotes = F.col("earlier") + F.sum("quotes").over(here) - F.col("quotes")
-    marked = lines.join(F.broadcast(quotes), SPLIT).withColumn("begins", open_quotes % 2 == 0)
+    marked = lines.join(F.broadcast(quotes), SPLIT).select(*SPLIT, "line", "text", "quotes", "earlier").mapInArrow(
+        mark_beginnings, "file string, block long, line long, text string, quotes long, begins boolean, own_line long")
+    opened = F.col("begins") & (F.col("quotes") % 2 == 1)
+    broken = stored(marked.where(opened | ~F.col("begins")), "broken_records")
     # Lines of one record share the place of its first; a record may go on in the next splits.
-    first = F.last(F.when(F.col("begins"), F.struct(*SPLIT, "line")), ignorenulls=True)
-    marked = marked.withColumn("own", first.over(here))
-    lasts = marked.groupBy(*SPLIT).agg(F.max("own").alias("last"))
-    carried = lasts.select(*SPLIT, F.last("last", ignorenulls=True).over(
+    sizes = broken.groupBy(*SPLIT).agg(F.max(F.when(opened, F.struct(*SPLIT, "line"))).alias("last"))
+    carried = sizes.select(*SPLIT, F.last("last", ignorenulls=True).over(
         Window.orderBy(*SPLIT).rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
-    more = marked.where(~F.col("begins")).join(F.broadcast(carried), SPLIT).withColumn("own", F.coalesce("own", "carried"))
-    more = more.groupBy("own").agg(F.array_sort(F.collect_list(F.struct(*SPLIT, "line", "text"))).alias("more"))
-    whole = marked.where("begins").join(more, "own", "left")
-    return whole.select(*SPLIT, "line", F.concat_ws("\n", "text", F.col("more.text")).alias("record"))
+    own = F.when(F.col("own_line").isNotNull(), F.struct(*SPLIT, F.col("own_line").alias("line"))).otherwise(F.col("carried"))
+    joined = broken.join(F.broadcast(carried), SPLIT).groupBy(own.alias("own")).agg(
+        F.array_sort(F.collect_list(F.struct(*SPLIT, "line", "text"))).alias("lines"))
+    whole = joined.select("own.*", F.array_join("lines.text", "\n").alias("record"))
+    return marked.where(F.col("begins") & ~opened).select(*SPLIT, "line", F.col("text").alias("record")).unionByName(whole)
 
 
 def parse_records(records: DataFrame, columns: list[str], sep: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Delimited source readers on small made-up files."""
 import random
 
+from altimark.sources.delimited import read_records
 from altimark.sources.raw import (
     RESULTS_SCHEMA,
     TEMPERATURE_SCHEMA,
@@ -62,3 +63,11 @@ def test_records_with_line_breaks_across_splits(spark, tmp_path):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert got == {i: n or None for i, n in enumerate(names, 1)} and left_out.count() == 0
+
+
+def test_lines_without_breaks_are_not_joined(spark, tmp_path):
+    """Only records with line breaks may need other lines; joining all would copy the whole file to disk."""
+    (tmp_path / "lines.csv").write_text('a;b\n"c\nd";e\nf;g\n')
+    records = read_records(spark, str(tmp_path / "lines.csv"))
+    assert "LeftOuter" not in records._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.record for r in records.orderBy("line").collect()] == ["a;b", '"c\nd";e', "f;g"]
