@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from altimark import jobs
 from altimark.operators.keys import assign_keys
 from altimark.plans.validation import LoadFailed
-from altimark.plans.warehouse import build_warehouse, read_sources
+from altimark.plans.warehouse import build_warehouse, open_tables, read_sources
 
 TABLES = ("meet_results", "gazetteer", "temperature_readings")
 
@@ -76,3 +76,13 @@ def test_temperatures_that_do_not_fit_fail_the_load(spark, small_source):
     hot.select(*readings.columns).write.mode("append").parquet(f"{small_source}/temperature_readings.parquet")
     with pytest.raises(LoadFailed, match=r"weather_conditions.temperature fits decimal\(5,2\)"):
         build_warehouse(spark, small_source)
+
+
+def test_one_table_needs_no_full_load(spark, small_source):
+    """Cleaning the readings writes their tables only, and the next job adds to them."""
+    before = jobs.clean_temperatures(spark, small_source)
+    run = open_tables(spark, small_source, "clean_temperature").path
+    assert sorted(os.listdir(run)) == ["staging"] and sorted(os.listdir(f"{run}/staging")) == ["clean_temperature", "raw_temperature"]
+    assert jobs.dim_athlete(spark, small_source).count() > 0 and "dim_athlete" in os.listdir(f"{run}/dwh")
+    full = build_warehouse(spark, small_source).table("staging", "clean_temperature")
+    assert before.exceptAll(full).count() == full.exceptAll(before).count() == 0
