@@ -86,3 +86,11 @@ def test_one_table_needs_no_full_load(spark, small_source):
     assert jobs.dim_athlete(spark, small_source).count() > 0 and "dim_athlete" in os.listdir(f"{run}/dwh")
     full = build_warehouse(spark, small_source).table("staging", "clean_temperature")
     assert before.exceptAll(full).count() == full.exceptAll(before).count() == 0
+
+
+def test_a_dimension_needs_no_copy_of_the_result_lines(spark, small_source):
+    dim = jobs.dim_venue(spark, small_source)
+    run = open_tables(spark, small_source, "dim_venue").path
+    assert sorted(os.listdir(f"{run}/staging")) == ["clean_cities", "raw_cities"]
+    full = build_warehouse(spark, small_source).table("dwh", "dim_venue")
+    assert dim.count() > 0 and dim.exceptAll(full).count() == full.exceptAll(dim).count() == 0
