@@ -9,7 +9,7 @@ from altimark.functions.events import distance_meters, event_gender, event_group
 from altimark.functions.marks import parse_mark
 from altimark.functions.measures import altitude_adjusted, power_score, temperature_impact
 from altimark.functions.people import athlete_name_key, normalize_gender
-from altimark.functions.text import clean_place_name, lenient_double, title_case
+from altimark.functions.text import clean_place_name, lenient_double, title_case, title_key, titled_key
 from altimark.functions.venues import city_match_key, venue_city, venue_country
 
 
@@ -73,6 +73,16 @@ def test_title_case(spark):
     assert got == ["Anne-Marie O'Neil", "Usa", "1St Place", "", None]
 
 
+def test_title_keys_meet_where_title_case_agrees(spark):
+    # Made-up names; the last ones hold a Kelvin sign, a dotted capital I and a sharp s, whose case does not map back.
+    names = ["ANNE-MARIE O'NEIL", "Anne-marie o'neil", "ANNE MARIE", "1ST PLACE", "", "JOSÉ", "José", "JOSE",
+             "KIM", "\u212aIM", "A\u0130B", "AI\u0307B", "STRA\u1e9eE", "STRASSE", "\u1e9eA", "SSA"]
+    titled = one_col(spark, names, title_case)
+    keys, known = one_col(spark, names, title_key), one_col(spark, titled, titled_key)
+    for i, key in enumerate(keys):
+        assert [key == k for k in known] == [titled[i] == t for t in titled], names[i]
+
+
 def test_gender(spark):
     assert one_col(spark, ["W", "Male", "Men", "Women", None, " f "], normalize_gender) == [
         "F", "M", "U", "U", "U", "F"]
