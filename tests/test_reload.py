@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from altimark import jobs
 from altimark.operators.keys import assign_keys
-from altimark.plans.validation import LoadFailed
+from altimark.plans.validation import LoadFailed, constraint_audit
 from altimark.plans.warehouse import build_warehouse, open_tables, read_sources
 
 TABLES = ("meet_results", "gazetteer", "temperature_readings")
@@ -94,3 +94,21 @@ def test_a_dimension_needs_no_copy_of_the_result_lines(spark, small_source):
     assert sorted(os.listdir(f"{run}/staging")) == ["clean_cities", "raw_cities"]
     full = build_warehouse(spark, small_source).table("dwh", "dim_venue")
     assert dim.count() > 0 and dim.exceptAll(full).count() == full.exceptAll(dim).count() == 0
+
+
+def test_the_constraint_report_is_what_the_load_counted(spark, small_source):
+    found = jobs.constraint_audit(spark, small_source)
+    run = open_tables(spark, small_source, "fact_performance")
+    assert all("/work/constraints/" in path for path in found.inputFiles())
+    assert sorted(found.collect()) == sorted(constraint_audit(build_warehouse(spark, small_source)).collect())
+    assert found.exceptAll(run.table("work", "constraints")).count() == 0
+
+
+def test_wind_that_does_not_fit_fails_a_report_each_time(spark, small_source):
+    lines = spark.read.parquet(f"{small_source}/meet_results.parquet")
+    gale = lines.where("mark rlike '^[0-9.]+$'").withColumn("line_no", F.col("line_no") + 100_000).withColumn("wind", F.lit(250.0))
+    gale.withColumn("meet_date", F.lit("2001-02-03")).write.mode("append").parquet(f"{small_source}/meet_results.parquet")
+    jobs.dim_venue(spark, small_source)
+    for _ in range(2):
+        with pytest.raises(LoadFailed, match="wind_reading fits"):
+            jobs.country_rollup(spark, small_source)
