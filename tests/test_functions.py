@@ -9,7 +9,7 @@ from altimark.functions.events import distance_meters, event_gender, event_group
 from altimark.functions.marks import parse_mark
 from altimark.functions.measures import altitude_adjusted, power_score, temperature_impact
 from altimark.functions.people import athlete_name_key, normalize_gender
-from altimark.functions.text import clean_place_name, lenient_double, title_case, title_key, titled_key
+from altimark.functions.text import clean_place_name, iso_date, lenient_double, title_case, title_key, titled_key
 from altimark.functions.venues import city_match_key, venue_city, venue_country
 
 
@@ -166,3 +166,9 @@ def test_plausibility(spark, event, gender, mark, kept):
     verdict = df.select(is_plausible("r", "e", "u", "has", "lo", "hi", F.lit(None), F.lit(None))).first()[0]
     assert verdict is kept
     assert rule_table_for(F.lit(gender)) is not None
+
+
+def test_dates_need_ten_characters_and_real_days(spark):
+    texts = ["2023-12-19", "2024-02-29", "2023-02-29", "2023-12-1 ", "2023-12-1T", "2023-1-019", " 023-12-19", "2023--1-19", "12023-12-19", "20a3-12-19"]
+    read = spark.createDataFrame([(t,) for t in texts], "d string").select("d", iso_date("d").alias("day")).where("day is not null")
+    assert [r.d for r in read.collect()] == ["2023-12-19", "2024-02-29"]

@@ -96,6 +96,18 @@ def test_a_dimension_needs_no_copy_of_the_result_lines(spark, small_source):
     assert dim.count() > 0 and dim.exceptAll(full).count() == full.exceptAll(dim).count() == 0
 
 
+def test_star_reports_copy_only_the_columns_of_the_lines_that_they_need(spark, small_source):
+    star = jobs.country_rollup(spark, small_source).collect()
+    run = open_tables(spark, small_source, "fact_performance").path
+    assert "clean_results" not in os.listdir(f"{run}/staging")
+    assert "result_value" not in spark.read.parquet(f"{run}/work/result_lines").columns
+    lines = jobs.clean_results(spark, small_source)
+    build_warehouse(spark, small_source)
+    assert star == jobs.country_rollup(spark, small_source).collect()
+    full = jobs.clean_results(spark, small_source)
+    assert full.count() == lines.count() > 0 and full.exceptAll(lines).count() == 0
+
+
 def test_the_constraint_report_is_what_the_load_counted(spark, small_source):
     found = jobs.constraint_audit(spark, small_source)
     run = open_tables(spark, small_source, "fact_performance")
